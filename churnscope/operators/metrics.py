@@ -130,6 +130,8 @@ def score_calibration(scored: DataFrame, bands: int = 10) -> DataFrame:
     band = F.least(F.floor(F.col("p") * F.lit(bands)), F.lit(bands - 1)).cast("int")
     return scored.groupBy(band.alias("band")).agg(
         F.count(F.lit(1)).cast("long").alias("customer_count"),
-        F.avg("p").alias("mean_probability"),
+        # Exact decimal sum: the mean does not depend on partitioning.
+        F.try_divide(F.sum(F.col("p").cast("decimal(30,15)")).cast("double"), F.count("p"))
+        .alias("mean_probability"),
         F.avg(F.col("label").cast("double")).alias("churn_share"),
     ).orderBy("band")

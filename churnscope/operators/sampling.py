@@ -21,6 +21,7 @@ which is guaranteed to contain the true neighbours.
 from __future__ import annotations
 
 import math
+import random
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
@@ -78,13 +79,13 @@ def stratified_folds(df: DataFrame, label: str = "label", key: str = KEY,
         .drop("_rank", "_stratum_size")
 
 
-def squared_distance(cols: list[str], left: str = "a", right: str = "b") -> F.Column:
-    """Sum of squared differences, added in column order."""
-    total = None
-    for c in cols:
-        d = F.col(f"{left}.{c}") - F.col(f"{right}.{c}")
-        total = d * d if total is None else total + d * d
-    return total
+def squared_distance(left: F.Column, right: F.Column) -> F.Column:
+    """Sum of squared differences of two feature arrays, added in feature order.
+
+    One array expression keeps the plan small however many features there are.
+    """
+    diffs = F.zip_with(left, right, lambda x, y: (x - y) * (x - y))
+    return F.aggregate(diffs, F.lit(0.0), lambda acc, v: acc + v)
 
 
 def _direction(rows: DataFrame, cols: list[str], seed: int, index: int) -> list[float]:
@@ -94,8 +95,6 @@ def _direction(rows: DataFrame, cols: list[str], seed: int, index: int) -> list[
     dominate Euclidean distance.
     """
     stats = rows.agg(*[F.stddev_pop(c).alias(c) for c in cols]).first()
-    import random
-
     rnd = random.Random(seed * 1000 + index)
     w = [(float(stats[c] or 0.0)) * (1.0 if index == 0 else rnd.uniform(0.2, 1.0) * rnd.choice([-1, 1]))
          for c in cols]
@@ -120,12 +119,10 @@ def _bucketize(df: DataFrame, splits: list[float], src: str, dst: str) -> DataFr
         .withColumn(dst, F.col(dst).cast("int"))
 
 
-def _project(rows: DataFrame, cols: list[str], w: list[float], name: str) -> F.Column:
-    total = None
-    for c, x in zip(cols, w):
-        term = F.col(c) * F.lit(x)
-        total = term if total is None else total + term
-    return total.alias(name)
+def _project(w: list[float], name: str) -> F.Column:
+    weights = F.array(*[F.lit(float(x)) for x in w])
+    return F.aggregate(F.zip_with(F.col("_x"), weights, lambda x, y: x * y), F.lit(0.0),
+                       lambda acc, v: acc + v).alias(name)
 
 
 def _rank_pairs(pairs: DataFrame, key: str, k: int) -> DataFrame:
@@ -136,24 +133,25 @@ def _rank_pairs(pairs: DataFrame, key: str, k: int) -> DataFrame:
                          "_d2")
 
 
-def _candidate_pairs(points: DataFrame, key: str, cols: list[str], lo: str, hi: str,
+def _candidate_pairs(points: DataFrame, key: str, lo: str, hi: str,
                      slack: F.Column | None = None) -> DataFrame:
     """Pairs (a, b), a != b, with b's cell in [a.lo, a.hi] and, given ``slack``, |proj a - proj b| <= slack."""
-    a = points.select(F.struct(*[F.col(c) for c in [key, "_proj", *cols]]).alias("a"),
+    a = points.select(F.col(key).alias("_a_key"), F.col("_proj").alias("_a_proj"), F.col("_x").alias("_a_x"),
                       F.explode(F.sequence(F.col(lo), F.col(hi))).alias("_cell"),
                       *([slack.alias("_slack")] if slack is not None else []))
-    b = points.select(F.struct(*[F.col(c) for c in [key, "_proj", *cols]]).alias("b"), "_cell")
-    pairs = a.join(b, "_cell").where(F.col(f"a.{key}") != F.col(f"b.{key}"))
+    b = points.select(F.col(key).alias("_b_key"), F.col("_proj").alias("_b_proj"), F.col("_x").alias("_b_x"),
+                      "_cell")
+    pairs = a.join(b, "_cell").where(F.col("_a_key") != F.col("_b_key"))
     if slack is not None:
-        pairs = pairs.where(F.abs(F.col("a._proj") - F.col("b._proj")) <= F.col("_slack"))
-    return pairs.select(F.col(f"a.{key}").alias("_a_key"), F.col(f"b.{key}").alias("_b_key"),
-                        squared_distance(cols).alias("_d2"))
+        pairs = pairs.where(F.abs(F.col("_a_proj") - F.col("_b_proj")) <= F.col("_slack"))
+    return pairs.select("_a_key", "_b_key", squared_distance(F.col("_a_x"), F.col("_b_x")).alias("_d2"))
 
 
 def _prepare(rows: DataFrame, key: str, cols: list[str], seed: int, index: int, cell_size: int):
     m = rows.count()
     w = _direction(rows, cols, seed, index)
-    pts = rows.select(key, *[F.col(c).cast("double").alias(c) for c in cols], _project(rows, cols, w, "_proj"))
+    pts = rows.select(key, F.array(*[F.col(c).cast("double") for c in cols]).alias("_x"))
+    pts = pts.select(key, "_x", _project(w, "_proj"))
     splits = _cells(pts, "_proj", max(1, min(20_000, math.ceil(m / cell_size))))
     pts = _bucketize(pts, splits, "_proj", "_cell")
     return m, pts, splits
@@ -172,7 +170,7 @@ def nearest_neighbours(rows: DataFrame, cols: list[str], key: str = KEY, k: int
     last = len(splits) - 2
     near = pts.withColumn("_lo", F.greatest(F.col("_cell") - 1, F.lit(0))) \
         .withColumn("_hi", F.least(F.col("_cell") + 1, F.lit(last)))
-    first = _rank_pairs(_candidate_pairs(near, key, cols, "_lo", "_hi"), key, k)
+    first = _rank_pairs(_candidate_pairs(near, key, "_lo", "_hi"), key, k)
     bound = first.groupBy(key).agg(F.max("_d2").alias("_r2"), F.count(F.lit(1)).alias("_n"))
     radius = F.when(F.col("_n") >= k, F.sqrt("_r2"))
     wide = pts.join(bound, key, "left").withColumn("_r", radius)
@@ -183,7 +181,7 @@ def nearest_neighbours(rows: DataFrame, cols: list[str], key: str = KEY, k: int
                     .otherwise(F.col("_proj") + F.col("_r")))
     wide = _bucketize(_bucketize(wide, splits, "_pl", "_lo"), splits, "_ph", "_hi")
     slack = F.coalesce(F.col("_r"), F.lit(math.inf))
-    pairs = _candidate_pairs(wide, key, cols, "_lo", "_hi", slack)
+    pairs = _candidate_pairs(wide, key, "_lo", "_hi", slack)
     return _rank_pairs(pairs, key, k).drop("_d2")
 
 
@@ -203,7 +201,7 @@ def approx_neighbours(rows: DataFrame, cols: list[str], key: str = KEY, k: int =
         last = len(splits) - 2
         near = pts.withColumn("_lo", F.greatest(F.col("_cell") - 1, F.lit(0))) \
             .withColumn("_hi", F.least(F.col("_cell") + 1, F.lit(last)))
-        p = _candidate_pairs(near, key, cols, "_lo", "_hi")
+        p = _candidate_pairs(near, key, "_lo", "_hi")
         pairs = p if pairs is None else pairs.unionByName(p)
     return _rank_pairs(pairs.distinct(), key, k).drop("_d2")
 

@@ -16,6 +16,16 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_source(data_dir: str, name: str) -> str:
+    """Path pattern for streaming one table of a data folder.
+
+    The file stream source watches folders or patterns; a one-alternative
+    brace pattern lets it read a single delivered table file, with the data
+    folder as its base path. A folder of arriving files is passed as is.
+    """
+    return f"{data_dir.rstrip('/')}/{{{name}.parquet}}"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table; column pruning and filters reach the Parquet scan."""
     return spark.read.parquet(table_path(data_dir, name))
