@@ -29,12 +29,14 @@ def _rows(spark: SparkSession, data_dir: str):
 
 def stratified_split_job(spark: SparkSession, data_dir: str, test_share: float = 0.2, seed: int = 42) -> DataFrame:
     _, _, rows, _ = _rows(spark, data_dir)
-    return sampling.stratified_split(rows.select(KEY, "label"), "label", KEY, test_share, seed)
+    return sampling.stratified_split(rows.select(KEY, "label"), "label", KEY, test_share, seed) \
+        .select(KEY, "label", "is_test")
 
 
 def stratified_folds_job(spark: SparkSession, data_dir: str, n_folds: int = 5, seed: int = 42) -> DataFrame:
     _, _, rows, _ = _rows(spark, data_dir)
-    return sampling.stratified_folds(rows.select(KEY, "label"), "label", KEY, n_folds, seed)
+    return sampling.stratified_folds(rows.select(KEY, "label"), "label", KEY, n_folds, seed) \
+        .select(KEY, "label", "fold")
 
 
 def _minority(rows: DataFrame, names: list[str]) -> DataFrame:
