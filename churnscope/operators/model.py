@@ -80,7 +80,7 @@ def forest(n_features: int, num_trees: int, max_depth: int, min_rows_per_leaf: i
     return RandomForestClassifier(
         featuresCol=features_col, labelCol="label", numTrees=num_trees, maxDepth=max_depth,
         minInstancesPerNode=min_rows_per_leaf, featureSubsetStrategy=subset, seed=seed,
-        impurity="gini", bootstrap=True)
+        impurity="gini", bootstrap=True, maxMemoryInMB=2048)
 
 
 def oversampled(train: DataFrame, names: list[str], k: int, seed: int) -> DataFrame:
@@ -105,8 +105,13 @@ def oversampled(train: DataFrame, names: list[str], k: int, seed: int) -> DataFr
 def fit_forest(train: DataFrame, names: list[str], num_trees: int = 300, max_depth: int = 10,
                min_rows_per_leaf: int = 5, seed: int = 42, k_neighbours: int = 5):
     """Oversample the given training rows, then fit the forest on them only."""
-    data = oversampled(train, names, k_neighbours, seed)
-    return forest(len(names), num_trees, max_depth, min_rows_per_leaf, seed).fit(data)
+    # The forest reads its input several times (split finding, binning): materialise it once.
+    data = oversampled(train, names, k_neighbours, seed).persist()
+    try:
+        data.count()
+        return forest(len(names), num_trees, max_depth, min_rows_per_leaf, seed).fit(data)
+    finally:
+        data.unpersist()
 
 
 def score(model, rows: DataFrame, names: list[str]) -> DataFrame:

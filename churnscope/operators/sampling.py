@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import math
 import random
+import sys
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
@@ -107,11 +108,10 @@ def _direction(rows: DataFrame, cols: list[str], seed: int, index: int) -> list[
 def _cells(rows: DataFrame, proj: str, n_cells: int) -> list[float]:
     """Cell boundaries at approximate quantiles of the projection (a bounded list)."""
     qs = [i / n_cells for i in range(1, n_cells)]
-    if not qs:
-        return [-math.inf, math.inf]
-    bounds = rows.agg(F.percentile_approx(proj, qs, 10_000).alias("b")).first()["b"] or []
-    inner = sorted({float(b) for b in bounds if b is not None and math.isfinite(b)})
-    return [-math.inf, *inner, math.inf]
+    bounds = rows.agg(F.percentile_approx(proj, qs, 10_000).alias("b")).first()["b"] if qs else []
+    inner = sorted({float(b) for b in bounds or [] if b is not None and math.isfinite(b)})
+    # Bucketizer needs three splits at least; the largest double keeps every finite value in cell 0.
+    return [-math.inf, *(inner or [sys.float_info.max]), math.inf]
 
 
 def _bucketize(df: DataFrame, splits: list[float], src: str, dst: str) -> DataFrame:
