@@ -15,7 +15,10 @@ on one unit direction; the projection difference of two rows never exceeds
 their distance. Pass one takes candidates from the row's own and adjacent
 projection cells, which bounds its fifth-nearest distance from above. Pass two
 compares the row only with rows whose projection lies within that bound,
-which is guaranteed to contain the true neighbours.
+which is guaranteed to contain the true neighbours. Each pass groups rows by
+projection cell and computes the distances of a cell's rows to its candidate
+rows as one NumPy block (``applyInPandas``), so rows cross the shuffle a few
+times each rather than once per pair.
 """
 
 from __future__ import annotations
@@ -125,26 +128,82 @@ def _project(w: list[float], name: str) -> F.Column:
                        lambda acc, v: acc + v).alias(name)
 
 
-def _rank_pairs(pairs: DataFrame, key: str, k: int) -> DataFrame:
-    w = Window.partitionBy("_a_key").orderBy("_d2", "_b_key")
-    ranked = pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    return ranked.select(F.col("_a_key").alias(key), F.col("rank").cast("int"),
-                         F.col("_b_key").alias(f"neighbour_{key}"), F.sqrt("_d2").alias("distance"),
-                         "_d2")
+NEIGHBOUR_SCHEMA = "{key} string, rank int, neighbour_{key} string, distance double"
+_BLOCK_VALUES = 4_000_000
 
 
-def _candidate_pairs(points: DataFrame, key: str, lo: str, hi: str,
-                     slack: F.Column | None = None) -> DataFrame:
-    """Pairs (a, b), a != b, with b's cell in [a.lo, a.hi] and, given ``slack``, |proj a - proj b| <= slack."""
-    a = points.select(F.col(key).alias("_a_key"), F.col("_proj").alias("_a_proj"), F.col("_x").alias("_a_x"),
-                      F.explode(F.sequence(F.col(lo), F.col(hi))).alias("_cell"),
-                      *([slack.alias("_slack")] if slack is not None else []))
-    b = points.select(F.col(key).alias("_b_key"), F.col("_proj").alias("_b_proj"), F.col("_x").alias("_b_x"),
-                      "_cell")
-    pairs = a.join(b, "_cell").where(F.col("_a_key") != F.col("_b_key"))
-    if slack is not None:
-        pairs = pairs.where(F.abs(F.col("_a_proj") - F.col("_b_proj")) <= F.col("_slack"))
-    return pairs.select("_a_key", "_b_key", squared_distance(F.col("_a_x"), F.col("_b_x")).alias("_d2"))
+def _block_kernel(key: str, k: int):
+    """Top-k by exact distance for the query rows of one cell block, among its candidate rows.
+
+    Rows with ``_role`` 0 are queries, 1 candidates. A query never pairs with
+    its own key, and with ``_slack`` set only candidates whose projection is
+    within it count. Distances are computed in chunks of queries so memory
+    stays bounded however crowded a block is.
+    """
+    import numpy as np
+    import pandas as pd
+
+    def frame(out: dict) -> pd.DataFrame:
+        return pd.DataFrame({
+            key: pd.Series(out[key], dtype=object),
+            "rank": pd.Series(out["rank"], dtype="int32"),
+            f"neighbour_{key}": pd.Series(out[f"neighbour_{key}"], dtype=object),
+            "distance": pd.Series(out["distance"], dtype="float64"),
+        })
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        q = pdf[pdf["_role"] == 0]
+        c = pdf[pdf["_role"] == 1].drop_duplicates(subset=[key])
+        out = {key: [], "rank": [], f"neighbour_{key}": [], "distance": []}
+        if q.empty or c.empty:
+            return frame(out)
+        cx = np.stack(c["_x"].to_numpy()).astype(np.float64)
+        ckeys = c[key].to_numpy().astype(object)
+        cproj = c["_proj"].to_numpy(dtype=np.float64)
+        qx = np.stack(q["_x"].to_numpy()).astype(np.float64)
+        qkeys = q[key].to_numpy().astype(object)
+        qproj = q["_proj"].to_numpy(dtype=np.float64)
+        qslack = q["_slack"].astype("float64").fillna(np.inf).to_numpy()
+        key_order = np.argsort(ckeys, kind="stable")
+        key_rank = np.empty(len(ckeys), dtype=np.int64)
+        key_rank[key_order] = np.arange(len(ckeys))
+        step = max(1, _BLOCK_VALUES // max(1, cx.shape[0] * cx.shape[1]))
+        for start in range(0, len(qx), step):
+            diff = qx[start:start + step, None, :] - cx[None, :, :]
+            d2 = np.einsum("ijk,ijk->ij", diff, diff)
+            for i in range(d2.shape[0]):
+                row = d2[i]
+                ok = (ckeys != qkeys[start + i]) & (np.abs(cproj - qproj[start + i]) <= qslack[start + i])
+                idx = np.nonzero(ok)[0]
+                if idx.size == 0:
+                    continue
+                order = idx[np.lexsort((key_rank[idx], row[idx]))][:k]
+                for r, j in enumerate(order, start=1):
+                    out[key].append(qkeys[start + i])
+                    out["rank"].append(r)
+                    out[f"neighbour_{key}"].append(ckeys[j])
+                    out["distance"].append(float(np.sqrt(row[j])))
+        return frame(out)
+
+    return run
+
+
+def _blocks(queries: DataFrame, candidates: DataFrame, key: str, k: int) -> DataFrame:
+    """Group queries and candidates by block id and run the exact kernel per block."""
+    cols = ["_blk", "_role", key, "_x", "_proj", "_slack"]
+    both = queries.select(*cols).unionByName(candidates.select(*cols))
+    schema = NEIGHBOUR_SCHEMA.format(key=key)
+    return both.groupBy("_blk").applyInPandas(_block_kernel(key, k), schema)
+
+
+def _adjacent_cells(pts: DataFrame, key: str, k: int, last: int) -> DataFrame:
+    """Top-k among the rows of a row's own and adjacent projection cells."""
+    queries = pts.select(F.col("_cell").alias("_blk"), F.lit(0).alias("_role"), key, "_x", "_proj",
+                         F.lit(None).cast("double").alias("_slack"))
+    near = F.sequence(F.greatest(F.col("_cell") - 1, F.lit(0)), F.least(F.col("_cell") + 1, F.lit(last)))
+    candidates = pts.select(F.explode(near).alias("_blk"), F.lit(1).alias("_role"), key, "_x", "_proj",
+                            F.lit(None).cast("double").alias("_slack"))
+    return _blocks(queries, candidates, key, k)
 
 
 def _prepare(rows: DataFrame, key: str, cols: list[str], seed: int, index: int, cell_size: int):
@@ -168,21 +227,22 @@ def nearest_neighbours(rows: DataFrame, cols: list[str], key: str = KEY, k: int
     if m < k + 1:
         raise ValueError(f"need at least {k + 1} rows for {k} neighbours, got {m}")
     last = len(splits) - 2
-    near = pts.withColumn("_lo", F.greatest(F.col("_cell") - 1, F.lit(0))) \
-        .withColumn("_hi", F.least(F.col("_cell") + 1, F.lit(last)))
-    first = _rank_pairs(_candidate_pairs(near, key, "_lo", "_hi"), key, k)
-    bound = first.groupBy(key).agg(F.max("_d2").alias("_r2"), F.count(F.lit(1)).alias("_n"))
-    radius = F.when(F.col("_n") >= k, F.sqrt("_r2"))
-    wide = pts.join(bound, key, "left").withColumn("_r", radius)
-    wide = wide.withColumn("_r", F.col("_r") * F.lit(1.0 + 1e-9) + F.lit(1e-9))
-    wide = wide.withColumn("_pl", F.when(F.col("_r").isNull(), F.lit(-math.inf))
-                           .otherwise(F.col("_proj") - F.col("_r"))) \
-        .withColumn("_ph", F.when(F.col("_r").isNull(), F.lit(math.inf))
-                    .otherwise(F.col("_proj") + F.col("_r")))
+    first = _adjacent_cells(pts, key, k, last)
+    bound = first.groupBy(key).agg(F.max("distance").alias("_r0"), F.count(F.lit(1)).alias("_n"))
+    radius = F.when(F.col("_n") >= k, F.col("_r0") * F.lit(1.0 + 1e-9) + F.lit(1e-9))
+    wide = pts.join(bound, key, "left").withColumn("_slack", radius)
+    wide = wide.withColumn("_pl", F.when(F.col("_slack").isNull(), F.lit(-math.inf))
+                           .otherwise(F.col("_proj") - F.col("_slack"))) \
+        .withColumn("_ph", F.when(F.col("_slack").isNull(), F.lit(math.inf))
+                    .otherwise(F.col("_proj") + F.col("_slack")))
     wide = _bucketize(_bucketize(wide, splits, "_pl", "_lo"), splits, "_ph", "_hi")
-    slack = F.coalesce(F.col("_r"), F.lit(math.inf))
-    pairs = _candidate_pairs(wide, key, "_lo", "_hi", slack)
-    return _rank_pairs(pairs, key, k).drop("_d2")
+    # Per query cell, the span of cells any of its rows can reach: at most one row per cell.
+    spans = wide.groupBy(F.col("_cell").alias("_blk")).agg(F.min("_lo").alias("_lo"), F.max("_hi").alias("_hi"))
+    needs = spans.select("_blk", F.explode(F.sequence("_lo", "_hi")).alias("_cell"))
+    queries = wide.select(F.col("_cell").alias("_blk"), F.lit(0).alias("_role"), key, "_x", "_proj", "_slack")
+    candidates = pts.join(needs, "_cell").select("_blk", F.lit(1).alias("_role"), key, "_x", "_proj",
+                                                 F.lit(None).cast("double").alias("_slack"))
+    return _blocks(queries, candidates, key, k)
 
 
 def approx_neighbours(rows: DataFrame, cols: list[str], key: str = KEY, k: int = 5,
@@ -193,17 +253,18 @@ def approx_neighbours(rows: DataFrame, cols: list[str], key: str = KEY, k: int =
     reported distance is exact and ranked as in :func:`nearest_neighbours`.
     """
     rows = rows.select(key, *cols)
-    pairs = None
+    found = None
     for i in range(projections):
         m, pts, splits = _prepare(rows, key, cols, seed, i, cell_size)
         if m < k + 1:
             raise ValueError(f"need at least {k + 1} rows for {k} neighbours, got {m}")
-        last = len(splits) - 2
-        near = pts.withColumn("_lo", F.greatest(F.col("_cell") - 1, F.lit(0))) \
-            .withColumn("_hi", F.least(F.col("_cell") + 1, F.lit(last)))
-        p = _candidate_pairs(near, key, "_lo", "_hi")
-        pairs = p if pairs is None else pairs.unionByName(p)
-    return _rank_pairs(pairs.distinct(), key, k).drop("_d2")
+        part = _adjacent_cells(pts, key, k, len(splits) - 2)
+        found = part if found is None else found.unionByName(part)
+    nb = f"neighbour_{key}"
+    pairs = found.groupBy(key, nb).agg(F.min("distance").alias("distance"))
+    w = Window.partitionBy(key).orderBy("distance", nb)
+    return pairs.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k) \
+        .select(key, "rank", nb, "distance")
 
 
 def smote(minority: DataFrame, neighbours: DataFrame, cols: list[str], n_new: int,
