@@ -115,7 +115,7 @@ def load_subscribers_job(spark: SparkSession, data_dir: str, table: str = "custo
     """
     raw = read_subscribers(spark, data_dir)
     loaded = feat.clean_charges(load_customers(spark, data_dir))
-    out = job_dir(spark, "load_subscribers")
+    out = job_dir(spark, "load_subscribers", data_dir)
     exports.replace_table(spark, loaded, table, f"{out}/{table}")
     exports.write_parquet(quarantined(raw), f"{out}/{table}_quarantine")
     counts = load_counts(raw)
@@ -146,7 +146,7 @@ def csv_round_trip_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the export as CSV with shuffled columns, read it back by header name."""
     raw = read_subscribers(spark, data_dir)
     shuffled = [EXPORT_COLUMNS[i] for i in exports.SHUFFLED_ORDER]
-    path = f"{job_dir(spark, 'csv_round_trip')}/subscribers_csv"
+    path = f"{job_dir(spark, 'csv_round_trip', data_dir)}/subscribers_csv"
     exports.write_csv(raw.select(*shuffled), path)
     back = exports.read_export_csv(spark, path)
     return back.select(KEY, "tenure", "MonthlyCharges", "TotalCharges", "Churn", "Contract")
@@ -154,7 +154,7 @@ def csv_round_trip_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_round_trip_job(spark: SparkSession, data_dir: str) -> DataFrame:
     features, levels = load_features(spark, data_dir)
-    path = f"{job_dir(spark, 'feature_round_trip')}/features"
+    path = f"{job_dir(spark, 'feature_round_trip', data_dir)}/features"
     exports.write_feature_table(features, levels, path)
     back, _ = exports.read_feature_table(spark, path)
     return back
@@ -165,7 +165,7 @@ def descriptive_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
     load_subscribers_job(spark, data_dir)
     base = load_customers(spark, data_dir).persist()
     drivers = reports.churn_by_segment(base)
-    out = job_dir(spark, "descriptive_reports")
+    out = job_dir(spark, "descriptive_reports", data_dir)
     exports.write_report_csv(drivers, f"{out}/churn_by_segment")
     exports.write_report_csv(reports.adoption_funnel(base), f"{out}/service_adoption_funnel")
     exports.write_report_csv(reports.tenure_cohorts(base), f"{out}/cohort_retention")
@@ -177,7 +177,7 @@ def descriptive_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_feature_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the feature table with its key and its levels beside it; log its shape."""
     features, levels = load_features(spark, data_dir)
-    path = f"{job_dir(spark, 'build_feature_table')}/features"
+    path = f"{job_dir(spark, 'build_feature_table', data_dir)}/features"
     exports.write_feature_table(features, levels, path)
     back, _ = exports.read_feature_table(spark, path)
     log.info("feature table: %d columns", len(back.columns))

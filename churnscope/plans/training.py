@@ -142,7 +142,7 @@ def model_round_trip_job(spark: SparkSession, data_dir: str, params: dict | None
     """Save the fitted forest with its levels, reload it and score every customer with both."""
     _, levels, rows, names, model, _, _ = _fit_holdout(spark, data_dir, params)
     pipeline = forest_model.pipeline_for(levels, names, model)
-    path = f"{job_dir(spark, 'model_round_trip')}/model"
+    path = f"{job_dir(spark, 'model_round_trip', data_dir)}/model"
     save_model(spark, pipeline, path)
     reloaded = load_model(path)
     base = load_customers(spark, data_dir)
@@ -181,7 +181,7 @@ def train_and_evaluate_job(spark: SparkSession, data_dir: str, params: dict | No
     hold = forest_model.holdout_metrics(test_scored).first().asDict()
     imp = spark.createDataFrame(forest_model.importances(model, names), "feature string, importance double")
     top = [(r["feature"], r["importance"]) for r in top_features(imp).collect()]
-    out = job_dir(spark, "train_and_evaluate")
+    out = job_dir(spark, "train_and_evaluate", data_dir)
     doc = _metrics_document(cv, hold, top)
     spark.createDataFrame([(json.dumps(doc, indent=2),)], "value string").coalesce(1) \
         .write.mode("overwrite").text(f"{out}/model_metrics")
@@ -199,7 +199,7 @@ def train_and_evaluate_job(spark: SparkSession, data_dir: str, params: dict | No
 def metrics_document_job(spark: SparkSession, data_dir: str, params: dict | None = None) -> DataFrame:
     """The nested metrics document as one row of structs, also written as JSON."""
     train_and_evaluate_job(spark, data_dir, params)
-    path = f"{job_dir(spark, 'train_and_evaluate')}/model_metrics"
+    path = f"{job_dir(spark, 'train_and_evaluate', data_dir)}/model_metrics"
     text = spark.read.text(path, wholetext=True)
     schema = ("struct<cross_validation: struct<n_folds: int, fold_scores: array<double>, mean_roc_auc: double, "
               "std_roc_auc: double>, held_out_test_set: struct<test_set_roc_auc: double, "
@@ -210,7 +210,7 @@ def metrics_document_job(spark: SparkSession, data_dir: str, params: dict | None
 
 def score_and_export_job(spark: SparkSession, data_dir: str, params: dict | None = None) -> DataFrame:
     """Score every customer with the saved forest, build the value table and export it."""
-    path = f"{job_dir(spark, 'train_and_evaluate')}/model"
+    path = f"{job_dir(spark, 'train_and_evaluate', data_dir)}/model"
     try:
         pipeline = load_model(path)
     except Exception:
@@ -219,7 +219,7 @@ def score_and_export_job(spark: SparkSession, data_dir: str, params: dict | None
     base = load_customers(spark, data_dir).persist()
     probs = forest_model.score_raw(pipeline, base).select(KEY, "churn_probability")
     values = value_rows(base, probs).persist()
-    exports.write_csv(values, f"{job_dir(spark, 'score_and_export')}/cltv_by_customer")
+    exports.write_csv(values, f"{job_dir(spark, 'score_and_export', data_dir)}/cltv_by_customer")
     from churnscope.plans.valuation import report_tiers
 
     report_tiers(values)

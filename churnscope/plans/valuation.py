@@ -38,7 +38,7 @@ def score_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_value_from_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value rows from outside scores, exported as CSV, with the tier summary logged."""
     values = load_value_rows(spark, data_dir).persist()
-    exports.write_csv(values, f"{job_dir(spark, 'export_value_from_scores')}/cltv_by_customer")
+    exports.write_csv(values, f"{job_dir(spark, 'export_value_from_scores', data_dir)}/cltv_by_customer")
     report_tiers(values)
     return values
 
@@ -98,7 +98,7 @@ def dashboard_csv_exports_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the three reports and the value table as CSV folders; returns what was written."""
     base = load_customers(spark, data_dir).persist()
     values = value.value_from_scores(base, read_scores(spark, data_dir))
-    out = job_dir(spark, "dashboard_csv_exports")
+    out = job_dir(spark, "dashboard_csv_exports", data_dir)
     written = []
     for name, df in (("churn_by_segment", churn_by_segment(base)),
                      ("service_adoption_funnel", adoption_funnel(base)),

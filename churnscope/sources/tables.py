@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -64,11 +64,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
-def job_dir(spark: SparkSession, job: str) -> str:
-    """The stable output folder of one job; reruns replace what is there."""
-    return f"{workspace_root(spark)}/churnscope/{job}"
+def job_dir(spark: SparkSession, job: str, data_dir: str | None = None) -> str:
+    """The stable output folder of one job over one data folder.
 
-
-def fresh_dir(spark: SparkSession, job: str) -> str:
-    """A new, unused folder under the job's folder, for versioned writes."""
-    return f"{job_dir(spark, job)}/v-{uuid.uuid4().hex[:12]}"
+    Reruns over the same data folder replace its output or resume its stored
+    state; another data folder gets a folder of its own.
+    """
+    base = f"{workspace_root(spark)}/churnscope/{job}"
+    if data_dir is None:
+        return base
+    scope = hashlib.md5(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return f"{base}/{scope}"
