@@ -13,7 +13,7 @@ from churnscope.operators.value import VALUE_COLUMNS
 
 def _state_stream(spark: SparkSession, data_dir: str, name: str) -> SubscriberStateStream:
     root = job_dir(spark, name, data_dir)
-    stream = SubscriberStateStream(spark, load_customers(spark, data_dir), f"{root}/state")
+    stream = SubscriberStateStream(spark, load_customers(spark, data_dir).persist(), f"{root}/state")
     schema = read_table(spark, data_dir, SUBSCRIBER_UPDATES).schema
     run_stream(spark, stream_source(data_dir, SUBSCRIBER_UPDATES), schema, f"{root}/checkpoint", stream.handle,
                base_path=data_dir)
@@ -22,7 +22,7 @@ def _state_stream(spark: SparkSession, data_dir: str, name: str) -> SubscriberSt
 
 def _score_stream(spark: SparkSession, data_dir: str, name: str) -> ScoreStream:
     root = job_dir(spark, name, data_dir)
-    stream = ScoreStream(spark, load_customers(spark, data_dir), f"{root}/state")
+    stream = ScoreStream(spark, load_customers(spark, data_dir).persist(), f"{root}/state")
     schema = read_table(spark, data_dir, CHURN_SCORES).schema
     run_stream(spark, stream_source(data_dir, CHURN_SCORES), schema, f"{root}/checkpoint", stream.handle,
                base_path=data_dir)
