@@ -115,12 +115,16 @@ def tenure_cohort(c: str | Column = "tenure") -> Column:
     return expr.otherwise(LOYAL_COHORT)
 
 
-def risk_tier(p: str | Column) -> Column:
-    """Right-closed tiers over (0, 0.3], (0.3, 0.6], (0.6, 1]; anything else is null."""
+def risk_tier(p: str | Column, include_lowest: bool = False) -> Column:
+    """Right-closed tiers over (0, 0.3], (0.3, 0.6], (0.6, 1]; anything else is null.
+
+    With ``include_lowest`` a probability of exactly 0 falls in the lowest tier.
+    """
     p = col(p)
     expr = None
-    for lower, upper, label in RISK_TIERS:
-        cond = (p > lower) & (p <= upper) & ~F.isnan(p)
+    for i, (lower, upper, label) in enumerate(RISK_TIERS):
+        above = (p >= lower) if (include_lowest and i == 0) else (p > lower)
+        cond = above & (p <= upper) & ~F.isnan(p)
         expr = F.when(cond, label) if expr is None else expr.when(cond, label)
     return expr
 

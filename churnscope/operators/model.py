@@ -15,11 +15,12 @@ import math
 import numpy as np
 
 from pyspark import keyword_only
-from pyspark.ml import Pipeline, PipelineModel, Transformer
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.param.shared import HasFeaturesCol, HasLabelCol, HasSeed
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -118,6 +119,42 @@ def fit_forest(train: DataFrame, names: list[str], num_trees: int = 300, max_dep
         data.unpersist()
 
 
+class SmoteForestClassifier(Estimator, HasFeaturesCol, HasLabelCol, HasSeed):
+    """MLlib estimator: SMOTE on the rows passed to ``fit``, then a random forest.
+
+    ``transform`` of the fitted model never oversamples, so it can sit in a
+    ``Pipeline`` or ``CrossValidator`` without synthetic rows reaching
+    validation or scoring data. ``featuresCol`` is a vector column; the key
+    column only orders the synthetic draws.
+    """
+
+    numTrees = Param(Params._dummy(), "numTrees", "number of trees", typeConverter=TypeConverters.toInt)
+    maxDepth = Param(Params._dummy(), "maxDepth", "maximum depth", typeConverter=TypeConverters.toInt)
+    minInstancesPerNode = Param(Params._dummy(), "minInstancesPerNode", "minimum rows per leaf",
+                                typeConverter=TypeConverters.toInt)
+    kNeighbours = Param(Params._dummy(), "kNeighbours", "SMOTE neighbours", typeConverter=TypeConverters.toInt)
+    keyCol = Param(Params._dummy(), "keyCol", "row key column", typeConverter=TypeConverters.toString)
+
+    @keyword_only
+    def __init__(self, featuresCol: str = "features", labelCol: str = "label", keyCol: str = KEY,
+                 numTrees: int = 300, maxDepth: int = 10, minInstancesPerNode: int = 5, kNeighbours: int = 5,
+                 seed: int = 42):
+        super().__init__()
+        self._setDefault(featuresCol="features", labelCol="label", keyCol=KEY, numTrees=300, maxDepth=10,
+                         minInstancesPerNode=5, kNeighbours=5, seed=42)
+        self._set(**self._input_kwargs)
+
+    def _fit(self, dataset: DataFrame):
+        get = self.getOrDefault
+        feats = vector_to_array(F.col(get(self.featuresCol)))
+        size = len(dataset.select(get(self.featuresCol)).first()[0])
+        names = [f"_f{i}" for i in range(size)]
+        rows = dataset.select(F.col(get(self.keyCol)).alias(KEY), F.col(get(self.labelCol)).cast("int").alias("label"),
+                              *[feats[i].alias(n) for i, n in enumerate(names)])
+        return fit_forest(rows, names, get(self.numTrees), get(self.maxDepth), get(self.minInstancesPerNode),
+                          get(self.seed), get(self.kNeighbours))
+
+
 def score(model, rows: DataFrame, names: list[str]) -> DataFrame:
     """Adds ``churn_probability`` (probability of label 1) and ``prediction`` (p > 0.5)."""
     assembled = VectorAssembler(inputCols=names, outputCol="features", handleInvalid="keep").transform(rows)
@@ -202,6 +239,6 @@ def pipeline_for(levels: feat.Levels, names: list[str], model) -> PipelineModel:
 
 
 __all__ = [
-    "FOREST_DEFAULTS", "FeatureEncoder", "Pipeline", "cross_validate", "excluded_count", "feature_rows",
+    "FOREST_DEFAULTS", "FeatureEncoder", "Pipeline", "SmoteForestClassifier", "cross_validate", "excluded_count", "feature_rows",
     "fit_forest", "holdout", "holdout_metrics", "importances", "pipeline_for", "score", "score_raw",
 ]

@@ -74,3 +74,9 @@ def test_yes_is_exact(spark):
     df = spark.createDataFrame([("Yes",), ("yes",), ("Yes ",), (None,), ("No",)], "x string")
     assert [r[0] for r in df.select(C.yes_flag("x")).collect()] == [1, 0, 0, 0, 0]
     assert df.select(F.lit(1)).count() == 5
+
+
+def test_include_lowest_tier(spark):
+    df = spark.createDataFrame([(0.0,), (0.3,), (-0.1,)], "p double")
+    assert [r[0] for r in df.select(C.risk_tier("p")).collect()] == [None, "Low Risk", None]
+    assert [r[0] for r in df.select(C.risk_tier("p", include_lowest=True)).collect()] == ["Low Risk", "Low Risk", None]

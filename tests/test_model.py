@@ -38,3 +38,16 @@ def test_cross_validation_shape(spark, small_dir):
     cv = M.cross_validate(rows, names, 5, **SMALL).first()
     assert cv["n_folds"] == 5 and len(cv["fold_scores"]) == 5
     assert all(0.0 <= s <= 1.0 for s in cv["fold_scores"])
+
+
+def test_estimator_oversamples_only_in_fit(spark):
+    from pyspark.ml.feature import VectorAssembler
+
+    rows = [(f"k{i:03d}", 1 if i % 4 == 0 else 0, float(i % 7), float((i * 13) % 11)) for i in range(200)]
+    df = spark.createDataFrame(rows, "customerID string, label int, a double, b double")
+    data = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(df)
+    est = M.SmoteForestClassifier(numTrees=5, maxDepth=3)
+    model = est.fit(data)
+    scored = model.transform(data)
+    assert scored.count() == 200
+    assert model.numFeatures == 2
