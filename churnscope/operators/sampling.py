@@ -32,6 +32,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnscope.functions.columns import KEY
+from churnscope.sources.tables import ensure_checkpoint_dir
 
 HASH_RANGE_DIGITS = 4
 
@@ -92,19 +93,18 @@ def squared_distance(left: F.Column, right: F.Column) -> F.Column:
     return F.aggregate(diffs, F.lit(0.0), lambda acc, v: acc + v)
 
 
-def _direction(rows: DataFrame, cols: list[str], seed: int, index: int) -> list[float]:
+def _direction(stats, dims: int, seed: int, index: int) -> list[float]:
     """A unit direction: the spread of each feature, tilted by a seeded sign pattern.
 
     Weighting by spread lines the projection up with the features that
     dominate Euclidean distance.
     """
-    stats = rows.agg(*[F.stddev_pop(c).alias(c) for c in cols]).first()
     rnd = random.Random(seed * 1000 + index)
-    w = [(float(stats[c] or 0.0)) * (1.0 if index == 0 else rnd.uniform(0.2, 1.0) * rnd.choice([-1, 1]))
-         for c in cols]
+    w = [(float(stats[f"s{i}"] or 0.0)) * (1.0 if index == 0 else rnd.uniform(0.2, 1.0) * rnd.choice([-1, 1]))
+         for i in range(dims)]
     norm = math.sqrt(sum(x * x for x in w))
     if norm == 0.0:
-        w, norm = [1.0] * len(cols), math.sqrt(len(cols))
+        w, norm = [1.0] * dims, math.sqrt(dims)
     return [x / norm for x in w]
 
 
@@ -129,6 +129,7 @@ def _project(w: list[float], name: str) -> F.Column:
 
 
 NEIGHBOUR_SCHEMA = "{key} string, rank int, neighbour_{key} string, distance double"
+CELL_GROUP = 8
 _BLOCK_VALUES = 4_000_000
 
 
@@ -152,8 +153,9 @@ def _block_kernel(key: str, k: int):
         })
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        q = pdf[pdf["_role"] == 0]
-        c = pdf[pdf["_role"] == 1].drop_duplicates(subset=[key])
+        parts = []
+        role = pdf["_role"].to_numpy()
+        q, c = pdf[role == 0], pdf[role == 1]
         out = {key: [], "rank": [], f"neighbour_{key}": [], "distance": []}
         if q.empty or c.empty:
             return frame(out)
@@ -164,26 +166,29 @@ def _block_kernel(key: str, k: int):
         qkeys = q[key].to_numpy().astype(object)
         qproj = q["_proj"].to_numpy(dtype=np.float64)
         qslack = q["_slack"].astype("float64").fillna(np.inf).to_numpy()
-        key_order = np.argsort(ckeys, kind="stable")
         key_rank = np.empty(len(ckeys), dtype=np.int64)
-        key_rank[key_order] = np.arange(len(ckeys))
+        key_rank[np.argsort(ckeys, kind="stable")] = np.arange(len(ckeys))
+        take = min(k, len(ckeys))
         step = max(1, _BLOCK_VALUES // max(1, cx.shape[0] * cx.shape[1]))
         for start in range(0, len(qx), step):
-            diff = qx[start:start + step, None, :] - cx[None, :, :]
+            stop = min(start + step, len(qx))
+            diff = qx[start:stop, None, :] - cx[None, :, :]
             d2 = np.einsum("ijk,ijk->ij", diff, diff)
-            for i in range(d2.shape[0]):
-                row = d2[i]
-                ok = (ckeys != qkeys[start + i]) & (np.abs(cproj - qproj[start + i]) <= qslack[start + i])
-                idx = np.nonzero(ok)[0]
-                if idx.size == 0:
-                    continue
-                order = idx[np.lexsort((key_rank[idx], row[idx]))][:k]
-                for r, j in enumerate(order, start=1):
-                    out[key].append(qkeys[start + i])
-                    out["rank"].append(r)
-                    out[f"neighbour_{key}"].append(ckeys[j])
-                    out["distance"].append(float(np.sqrt(row[j])))
-        return frame(out)
+            ok = (ckeys[None, :] != qkeys[start:stop, None]) & \
+                (np.abs(cproj[None, :] - qproj[start:stop, None]) <= qslack[start:stop, None])
+            d2 = np.where(ok, d2, np.inf)
+            ranks = np.broadcast_to(key_rank, d2.shape)
+            # Per row: by distance, then by key; excluded candidates sort last.
+            order = np.lexsort((ranks, d2), axis=1)[:, :take]
+            best = np.take_along_axis(d2, order, axis=1)
+            rows_i, cols_j = np.nonzero(np.isfinite(best))
+            out[key] = qkeys[start + rows_i]
+            out["rank"] = cols_j + 1
+            out[f"neighbour_{key}"] = ckeys[order[rows_i, cols_j]]
+            out["distance"] = np.sqrt(best[rows_i, cols_j])
+            parts.append(frame(out))
+            out = {key: [], "rank": [], f"neighbour_{key}": [], "distance": []}
+        return pd.concat(parts, ignore_index=True) if parts else frame(out)
 
     return run
 
@@ -206,26 +211,24 @@ def _adjacent_cells(pts: DataFrame, key: str, k: int, last: int) -> DataFrame:
     return _blocks(queries, candidates, key, k)
 
 
-def _prepare(rows: DataFrame, key: str, cols: list[str], seed: int, index: int, cell_size: int):
-    m = rows.count()
-    w = _direction(rows, cols, seed, index)
-    pts = rows.select(key, F.array(*[F.col(c).cast("double") for c in cols]).alias("_x"))
-    pts = pts.select(key, "_x", _project(w, "_proj"))
-    splits = _cells(pts, "_proj", max(1, min(20_000, math.ceil(m / cell_size))))
-    pts = _bucketize(pts, splits, "_proj", "_cell")
-    return m, pts, splits
+def _prepare(pts: DataFrame, key: str, dims: int, seed: int, index: int, cell_size: int):
+    """Project points (key, _x) on a seeded direction and cut the projection into quantile cells."""
+    stats = pts.agg(F.count(F.lit(1)).alias("_m"),
+                    *[F.stddev_pop(F.col("_x")[i]).alias(f"s{i}") for i in range(dims)]).first()
+    m = stats["_m"]
+    w = _direction(stats, dims, seed, index)
+    projected = pts.select(key, "_x", _project(w, "_proj"))
+    splits = _cells(projected, "_proj", max(1, min(20_000, math.ceil(m / cell_size))))
+    return m, _bucketize(projected, splits, "_proj", "_cell"), splits
 
 
-def nearest_neighbours(rows: DataFrame, cols: list[str], key: str = KEY, k: int = 5,
-                       seed: int = 42, cell_size: int = 64) -> DataFrame:
-    """Exact k nearest other rows by Euclidean distance; ties go to the smaller key.
+def _points(rows: DataFrame, key: str, cols: list[str]) -> DataFrame:
+    return rows.select(key, F.array(*[F.col(c).cast("double") for c in cols]).alias("_x"))
 
-    Returns key, rank 1..k, neighbour key and distance.
-    """
-    rows = rows.select(key, *cols)
-    m, pts, splits = _prepare(rows, key, cols, seed, 0, cell_size)
-    if m < k + 1:
-        raise ValueError(f"need at least {k + 1} rows for {k} neighbours, got {m}")
+
+def _vector_neighbours(pts: DataFrame, key: str, dims: int, k: int, seed: int, cell_size: int) -> DataFrame:
+    """Exact k nearest other points of distinct vectors (two passes over projection cells)."""
+    m, pts, splits = _prepare(pts, key, dims, seed, 0, cell_size)
     last = len(splits) - 2
     first = _adjacent_cells(pts, key, k, last)
     bound = first.groupBy(key).agg(F.max("distance").alias("_r0"), F.count(F.lit(1)).alias("_n"))
@@ -236,13 +239,67 @@ def nearest_neighbours(rows: DataFrame, cols: list[str], key: str = KEY, k: int
         .withColumn("_ph", F.when(F.col("_slack").isNull(), F.lit(math.inf))
                     .otherwise(F.col("_proj") + F.col("_slack")))
     wide = _bucketize(_bucketize(wide, splits, "_pl", "_lo"), splits, "_ph", "_hi")
-    # Per query cell, the span of cells any of its rows can reach: at most one row per cell.
-    spans = wide.groupBy(F.col("_cell").alias("_blk")).agg(F.min("_lo").alias("_lo"), F.max("_hi").alias("_hi"))
-    needs = spans.select("_blk", F.explode(F.sequence("_lo", "_hi")).alias("_cell"))
-    queries = wide.select(F.col("_cell").alias("_blk"), F.lit(0).alias("_role"), key, "_x", "_proj", "_slack")
-    candidates = pts.join(needs, "_cell").select("_blk", F.lit(1).alias("_role"), key, "_x", "_proj",
-                                                 F.lit(None).cast("double").alias("_slack"))
-    return _blocks(queries, candidates, key, k)
+    # Queries and candidate ranges both read pass one: cut the lineage once in the shared folder.
+    ensure_checkpoint_dir(wide.sparkSession)
+    wide = wide.checkpoint()
+    # One block per (query cell, group of CELL_GROUP candidate cells): every kernel call holds a
+    # bounded number of rows, and the number of calls stays small.
+    width = last // CELL_GROUP + 1
+    g = F.lit(CELL_GROUP)
+    queries = wide.select(F.explode(F.sequence(F.floor(F.col("_lo") / g).cast("int"),
+                                               F.floor(F.col("_hi") / g).cast("int"))).alias("_cg"),
+                          "_cell", key, "_x", "_proj", "_slack") \
+        .select((F.col("_cell").cast("long") * width + F.col("_cg")).alias("_blk"), F.lit(0).alias("_role"),
+                key, "_x", "_proj", "_slack")
+    needs = wide.groupBy("_cell").agg(F.min("_lo").alias("_lo"), F.max("_hi").alias("_hi")) \
+        .select(F.col("_cell").alias("_qc"), F.explode(F.sequence("_lo", "_hi")).alias("_cell"))
+    candidates = pts.join(needs, "_cell").select(
+        (F.col("_qc").cast("long") * width + F.floor(F.col("_cell") / g).cast("long")).alias("_blk"),
+        F.lit(1).alias("_role"), key, "_x", "_proj", F.lit(None).cast("double").alias("_slack"))
+    partial = _blocks(queries, candidates, key, k)
+    nb = f"neighbour_{key}"
+    w = Window.partitionBy(key).orderBy("distance", nb)
+    return partial.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k) \
+        .select(key, "rank", nb, "distance")
+
+
+def nearest_neighbours(rows: DataFrame, cols: list[str], key: str = KEY, k: int = 5,
+                       seed: int = 42, cell_size: int = 256) -> DataFrame:
+    """Exact k nearest other rows by Euclidean distance; ties go to the smaller key.
+
+    Identical feature vectors are collapsed first: each distinct vector keeps
+    its row count and its k+1 smallest keys (a group-limited window, so a
+    vector shared by a third of all rows is cut down before the shuffle).
+    Neighbours are searched among distinct vectors, then expanded back to
+    keys: a row's candidates are the other keys of its own vector (distance 0)
+    and the first k keys of its k nearest other vectors. Returns key, rank
+    1..k, neighbour key and distance.
+    """
+    pts = _points(rows, key, cols)
+    m = pts.count()
+    if m < k + 1:
+        raise ValueError(f"need at least {k + 1} rows for {k} neighbours, got {m}")
+    vid = pts.groupBy("_x").agg(F.min(key).alias("_vid"))
+    members = pts.join(vid, "_x").select(key, "_vid", "_x")
+    first_keys = members.withColumn(
+        "_kr", F.row_number().over(Window.partitionBy("_vid").orderBy(key))).where(F.col("_kr") <= k + 1) \
+        .select("_vid", F.col(key).alias("_nk"))
+    vectors = vid.select(F.col("_vid").alias(key), "_x")
+    n_vectors = vectors.count()
+    nb = f"neighbour_{key}"
+    own = members.select(key, "_vid").join(first_keys, "_vid").where(F.col("_nk") != F.col(key)) \
+        .select(key, F.col("_nk").alias(nb), F.lit(0.0).alias("distance"))
+    candidates = own
+    if n_vectors > 1:
+        near = _vector_neighbours(vectors, key, len(cols), min(k, n_vectors - 1), seed, cell_size) \
+            .select(F.col(key).alias("_vid"), F.col(nb).alias("_wid"), "distance")
+        others = members.select(key, "_vid").join(near, "_vid") \
+            .join(first_keys.withColumnRenamed("_vid", "_wid"), "_wid") \
+            .select(key, F.col("_nk").alias(nb), "distance")
+        candidates = own.unionByName(others)
+    w = Window.partitionBy(key).orderBy("distance", nb)
+    return candidates.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k) \
+        .select(key, "rank", nb, "distance")
 
 
 def approx_neighbours(rows: DataFrame, cols: list[str], key: str = KEY, k: int = 5,
@@ -252,10 +309,10 @@ def approx_neighbours(rows: DataFrame, cols: list[str], key: str = KEY, k: int =
     Candidates come from a bounded neighbourhood per projection; every
     reported distance is exact and ranked as in :func:`nearest_neighbours`.
     """
-    rows = rows.select(key, *cols)
+    points = _points(rows, key, cols)
     found = None
     for i in range(projections):
-        m, pts, splits = _prepare(rows, key, cols, seed, i, cell_size)
+        m, pts, splits = _prepare(points, key, len(cols), seed, i, cell_size)
         if m < k + 1:
             raise ValueError(f"need at least {k + 1} rows for {k} neighbours, got {m}")
         part = _adjacent_cells(pts, key, k, len(splits) - 2)

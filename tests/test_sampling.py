@@ -94,3 +94,26 @@ def test_too_few_minority_rows(spark):
     minority = spark.createDataFrame([(f"m{i}", float(i)) for i in range(5)], "customerID string, x double")
     with pytest.raises(ValueError):
         S.nearest_neighbours(minority, ["x"], "customerID", 5)
+
+
+def test_exact_neighbours_with_many_identical_rows(spark):
+    df, rows, cols = _points(spark, 60, 3, 11, dupes=150)
+    got = S.nearest_neighbours(df, cols, "customerID", 5, cell_size=8).collect()
+    exp = _brute(rows, 5)
+    by = {}
+    for r in got:
+        by.setdefault(r["customerID"], []).append((r["rank"], r["neighbour_customerID"], r["distance"]))
+    assert set(by) == set(exp)
+    for key, nbrs in exp.items():
+        mine = sorted(by[key])
+        assert [n for _, n, _ in mine] == [n for n, _ in nbrs]
+        assert all(abs(a - b) < 1e-9 for (_, _, a), (_, b) in zip(mine, nbrs))
+
+
+def test_exact_neighbours_all_identical(spark):
+    df = spark.createDataFrame([(f"k{i}", 1.0, 2.0) for i in range(8)], "customerID string, a double, b double")
+    got = sorted((r["customerID"], r["rank"], r["neighbour_customerID"], r["distance"])
+                 for r in S.nearest_neighbours(df, ["a", "b"], "customerID", 5).collect())
+    assert len(got) == 40 and all(d == 0.0 for *_, d in got)
+    assert [n for c, _, n, _ in got if c == "k0"] == ["k1", "k2", "k3", "k4", "k5"]
+    assert [n for c, _, n, _ in got if c == "k3"] == ["k0", "k1", "k2", "k4", "k5"]
