@@ -172,8 +172,11 @@ def _block_kernel(key: str, k: int):
         step = max(1, _BLOCK_VALUES // max(1, cx.shape[0] * cx.shape[1]))
         for start in range(0, len(qx), step):
             stop = min(start + step, len(qx))
-            diff = qx[start:stop, None, :] - cx[None, :, :]
-            d2 = np.einsum("ijk,ijk->ij", diff, diff)
+            # Squared differences added in feature order, as a sequential sum would.
+            d2 = np.zeros((stop - start, cx.shape[0]))
+            for j in range(cx.shape[1]):
+                dj = qx[start:stop, j][:, None] - cx[:, j][None, :]
+                d2 = d2 + dj * dj
             ok = (ckeys[None, :] != qkeys[start:stop, None]) & \
                 (np.abs(cproj[None, :] - qproj[start:stop, None]) <= qslack[start:stop, None])
             d2 = np.where(ok, d2, np.inf)
