@@ -24,11 +24,7 @@ from churnscope.functions.columns import (
     yes_flag,
 )
 
-NUMERIC_COLUMNS = ["SeniorCitizen", "tenure", "MonthlyCharges", "TotalCharges"]
 DERIVED_COLUMNS = ["num_addon_services", "is_new_customer", "charges_per_tenure_month", "has_internet"]
-# Leading columns of the feature table, before the one-hot dummies.
-LEADING_COLUMNS = [KEY, "SeniorCitizen", "tenure", "MonthlyCharges", "TotalCharges", LABEL,
-                   "Partner", "Dependents", "PhoneService", "PaperlessBilling", *DERIVED_COLUMNS]
 NEW_CUSTOMER_MONTHS = 6
 MAX_LEVELS = 10_000
 
@@ -186,8 +182,3 @@ def dataset_profile(features: DataFrame) -> DataFrame:
         F.lit(n_features).cast("int").alias("n_features"),
         F.avg(F.col(LABEL).cast("double")).alias("churn_share"),
     )
-
-
-def levels_frame(spark: SparkSession, levels: Levels) -> DataFrame:
-    schema = "source_column string, level string, position int, dropped boolean, dummy_column string"
-    return spark.createDataFrame(levels.to_rows(), schema)

@@ -15,7 +15,7 @@ import math
 import numpy as np
 
 from pyspark import keyword_only
-from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
+from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -35,17 +35,17 @@ FOREST_DEFAULTS = dict(num_trees=300, max_depth=10, min_rows_per_leaf=5, seed=42
 TRAIN_PARTITIONS = 8
 
 
-def feature_rows(features: DataFrame) -> tuple[DataFrame, list[str], int]:
-    """Rows fit for training: features as doubles, ``label``; rows missing tenure or charges are left out.
+def feature_rows(features: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Rows fit for training and their feature names.
 
-    Returns the rows, the feature names and a lazy count of excluded rows is
-    left to the caller.
+    Features become doubles and the label ``label``; rows missing tenure or
+    monthly charges are left out (see :func:`excluded_count`).
     """
     names = feat.feature_names(features)
     keep = F.col("tenure").isNotNull() & F.col("MonthlyCharges").isNotNull()
     rows = features.where(keep).select(
         KEY, F.col(LABEL).cast("int").alias("label"), *[F.col(c).cast("double").alias(c) for c in names])
-    return rows, names, 0
+    return rows, names
 
 
 def excluded_count(features: DataFrame) -> DataFrame:
@@ -234,11 +234,7 @@ def importances(model, names: list[str]) -> list[tuple[str, float]]:
     return list(zip(names, [float(v) for v in values]))
 
 
-def pipeline_for(levels: feat.Levels, names: list[str], model) -> PipelineModel:
-    return scoring_pipeline(levels, names, model)
-
-
 __all__ = [
-    "FOREST_DEFAULTS", "FeatureEncoder", "Pipeline", "SmoteForestClassifier", "cross_validate", "excluded_count", "feature_rows",
-    "fit_forest", "holdout", "holdout_metrics", "importances", "pipeline_for", "score", "score_raw",
+    "FOREST_DEFAULTS", "FeatureEncoder", "SmoteForestClassifier", "cross_validate", "excluded_count", "feature_rows",
+    "fit_forest", "holdout", "holdout_metrics", "importances", "score", "score_raw", "scoring_pipeline",
 ]

@@ -84,15 +84,6 @@ def stratified_folds(df: DataFrame, label: str = "label", key: str = KEY,
         .drop("_rank", "_stratum_size")
 
 
-def squared_distance(left: F.Column, right: F.Column) -> F.Column:
-    """Sum of squared differences of two feature arrays, added in feature order.
-
-    One array expression keeps the plan small however many features there are.
-    """
-    diffs = F.zip_with(left, right, lambda x, y: (x - y) * (x - y))
-    return F.aggregate(diffs, F.lit(0.0), lambda acc, v: acc + v)
-
-
 def _direction(stats, dims: int, seed: int, index: int) -> list[float]:
     """A unit direction: the spread of each feature, tilted by a seeded sign pattern.
 

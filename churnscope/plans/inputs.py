@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from churnscope.functions.columns import KEY, LABEL, is_yes
+from churnscope.functions.columns import KEY
 from churnscope.operators import features as feat
 from churnscope.operators.customers import customers
 from churnscope.operators.metrics import scored_rows
@@ -29,7 +28,7 @@ def load_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, feat.L
 
 def load_training_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
     features, _ = load_features(spark, data_dir)
-    rows, names, _ = feature_rows(features)
+    rows, names = feature_rows(features)
     return rows, names
 
 
@@ -47,7 +46,3 @@ def load_value_rows_with_segments(spark: SparkSession, data_dir: str) -> DataFra
 
 def load_scored_rows(spark: SparkSession, data_dir: str, model_version: str = CURRENT_MODEL) -> DataFrame:
     return scored_rows(load_customers(spark, data_dir), read_scores(spark, data_dir), model_version)
-
-
-def label_of(df: DataFrame) -> F.Column:
-    return is_yes(LABEL).cast("int")

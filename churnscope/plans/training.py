@@ -23,7 +23,7 @@ log = logging.getLogger(__name__)
 
 def _rows(spark: SparkSession, data_dir: str):
     features, levels = load_features(spark, data_dir)
-    rows, names, _ = forest_model.feature_rows(features)
+    rows, names = forest_model.feature_rows(features)
     return features, levels, rows.persist(), names
 
 
@@ -141,7 +141,7 @@ def load_model(path: str) -> PipelineModel:
 def model_round_trip_job(spark: SparkSession, data_dir: str, params: dict | None = None) -> DataFrame:
     """Save the fitted forest with its levels, reload it and score every customer with both."""
     _, levels, rows, names, model, _, _ = _fit_holdout(spark, data_dir, params)
-    pipeline = forest_model.pipeline_for(levels, names, model)
+    pipeline = forest_model.scoring_pipeline(levels, names, model)
     path = f"{job_dir(spark, 'model_round_trip', data_dir)}/model"
     save_model(spark, pipeline, path)
     reloaded = load_model(path)
@@ -185,7 +185,7 @@ def train_and_evaluate_job(spark: SparkSession, data_dir: str, params: dict | No
     doc = _metrics_document(cv, hold, top)
     spark.createDataFrame([(json.dumps(doc, indent=2),)], "value string").coalesce(1) \
         .write.mode("overwrite").text(f"{out}/model_metrics")
-    save_model(spark, forest_model.pipeline_for(levels, names, model), f"{out}/model")
+    save_model(spark, forest_model.scoring_pipeline(levels, names, model), f"{out}/model")
     log.info("metrics %s", doc)
     row = (int(profile["n"]), int(excluded), len(names), float(profile["s"]), cv["n_folds"], cv["fold_scores"],
            cv["mean_roc_auc"], cv["std_roc_auc"], hold["test_set_roc_auc"], hold["tn"], hold["fp"], hold["fn"],

@@ -20,7 +20,7 @@ def test_holdout_round_trip_and_no_synthetic_leak(spark, small_dir, tmp_path):
     assert 0.55 <= auc <= 1.0
     imp = M.importances(model, names)
     assert abs(sum(v for _, v in imp) - 1.0) < 1e-9 and all(v >= 0 for _, v in imp)
-    pipeline = M.pipeline_for(levels, names, model)
+    pipeline = M.scoring_pipeline(levels, names, model)
     path = str(tmp_path / "model")
     training.save_model(spark, pipeline, path)
     training.save_model(spark, pipeline, path)
