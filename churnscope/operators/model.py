@@ -29,7 +29,6 @@ from churnscope.functions.columns import KEY, LABEL, round_half_even
 from churnscope.operators import features as feat
 from churnscope.operators.metrics import confusion_counts, roc_auc, with_prediction
 from churnscope.operators.sampling import nearest_neighbours, smote, stratified_folds, stratified_split
-from churnscope.sources.tables import ensure_checkpoint_dir
 
 FOREST_DEFAULTS = dict(num_trees=300, max_depth=10, min_rows_per_leaf=5, seed=42, k_neighbours=5)
 TRAIN_PARTITIONS = 8
@@ -82,7 +81,9 @@ def forest(n_features: int, num_trees: int, max_depth: int, min_rows_per_leaf: i
     return RandomForestClassifier(
         featuresCol=features_col, labelCol="label", numTrees=num_trees, maxDepth=max_depth,
         minInstancesPerNode=min_rows_per_leaf, featureSubsetStrategy=subset, seed=seed,
-        impurity="gini", bootstrap=True, maxMemoryInMB=2048, cacheNodeIds=True)
+        impurity="gini", bootstrap=True, maxMemoryInMB=2048, cacheNodeIds=True,
+        # The node-id cache grows one step per tree level, so its lineage stays short without checkpoints.
+        checkpointInterval=-1)
 
 
 def oversampled(train: DataFrame, names: list[str], k: int, seed: int) -> DataFrame:
@@ -108,8 +109,6 @@ def oversampled(train: DataFrame, names: list[str], k: int, seed: int) -> DataFr
 def fit_forest(train: DataFrame, names: list[str], num_trees: int = 300, max_depth: int = 10,
                min_rows_per_leaf: int = 5, seed: int = 42, k_neighbours: int = 5):
     """Oversample the given training rows, then fit the forest on them only."""
-    # The node-id cache checkpoints to the shared folder every few levels.
-    ensure_checkpoint_dir(train.sparkSession)
     # The forest reads its input several times (split finding, binning): materialise it once.
     data = oversampled(train, names, k_neighbours, seed).persist()
     try:
