@@ -66,3 +66,26 @@ def load_counts(subscribers: DataFrame, columns: list[str] = EXPORT_COLUMNS) ->
         .cast("long").alias("quarantined_rows"),
         F.count(F.when(F.col("n_versions") == 1, 1)).cast("long").alias("loaded_rows"),
     )
+
+
+def split_export(subscribers: DataFrame, columns: list[str] = EXPORT_COLUMNS):
+    """Loaded rows, quarantined rows and load counts from one pass over the export.
+
+    The raw rows are shuffled once, into distinct versions with their copy
+    counts; everything else is derived from that (much smaller) table, which
+    the caller may persist.
+    """
+    versions = distinct_versions(subscribers, columns)
+    per_key = versions.groupBy(KEY).agg(F.count(F.lit(1)).alias("n_versions"),
+                                        F.sum("n_copies").alias("n_rows"))
+    tagged = versions.join(per_key.select(KEY, "n_versions"), KEY)
+    loaded = tagged.where(F.col("n_versions") == 1).select(*columns)
+    held = tagged.where(F.col("n_versions") >= 2).select(*columns, F.col("n_versions").cast("long"))
+    counts = per_key.agg(
+        F.coalesce(F.sum("n_rows"), F.lit(0)).cast("long").alias("input_rows"),
+        F.coalesce(F.sum(F.col("n_rows") - F.col("n_versions")), F.lit(0)).cast("long").alias("repeated_rows"),
+        F.coalesce(F.sum(F.when(F.col("n_versions") >= 2, F.col("n_versions"))), F.lit(0))
+        .cast("long").alias("quarantined_rows"),
+        F.count(F.when(F.col("n_versions") == 1, 1)).cast("long").alias("loaded_rows"),
+    )
+    return versions, loaded, held, counts

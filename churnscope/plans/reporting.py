@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from churnscope.functions.columns import EXPORT_COLUMNS, KEY, is_unparseable
 from churnscope.operators import features as feat
 from churnscope.operators import reports
-from churnscope.operators.customers import load_counts, quarantined
+from churnscope.operators.customers import quarantined, split_export
 from churnscope.plans.inputs import load_customers, load_features
 from churnscope.sources import exports
 from churnscope.sources.tables import job_dir, read_subscribers
@@ -111,16 +111,21 @@ def quarantined_subscribers_job(spark: SparkSession, data_dir: str) -> DataFrame
 def load_subscribers_job(spark: SparkSession, data_dir: str, table: str = "customers") -> DataFrame:
     """Replace the named table with the loaded customers; quarantined rows go to a side table.
 
-    Returns the row counts of the load.
+    The export is shuffled once into distinct versions; the loaded table, the
+    quarantine and the counts all come from that. Returns the row counts of
+    the load.
     """
-    raw = read_subscribers(spark, data_dir)
-    loaded = feat.clean_charges(load_customers(spark, data_dir))
-    out = job_dir(spark, "load_subscribers", data_dir)
-    exports.replace_table(spark, loaded, table, f"{out}/{table}")
-    exports.write_parquet(quarantined(raw), f"{out}/{table}_quarantine")
-    counts = load_counts(raw)
-    log.info("loaded %s", counts.first().asDict())
-    return counts
+    versions, loaded, held, counts = split_export(read_subscribers(spark, data_dir))
+    versions.persist()
+    try:
+        out = job_dir(spark, "load_subscribers", data_dir)
+        exports.replace_table(spark, feat.clean_charges(loaded), table, f"{out}/{table}")
+        exports.write_parquet(held, f"{out}/{table}_quarantine")
+        result = counts.first()
+    finally:
+        versions.unpersist()
+    log.info("loaded %s", result.asDict())
+    return spark.createDataFrame([tuple(result)], counts.schema)
 
 
 def named_table_query_job(spark: SparkSession, data_dir: str, table: str = "customers") -> DataFrame:
