@@ -65,9 +65,13 @@ class Levels:
     levels: dict[str, list[str]] = field(default_factory=dict)
 
     def dummies(self) -> list[tuple[str, str, str]]:
-        """(source column, level, dummy name) for every kept level, in order."""
+        """(source column, level, dummy name) for every kept level.
+
+        Ordered by source column name, then level, both by code point, so the
+        dummy names come out in sorted order.
+        """
         out = []
-        for c in self.columns:
+        for c in sorted(self.columns):
             for level in self.levels.get(c, [])[1:]:
                 out.append((c, level, f"{c}_{level}"))
         return out
