@@ -185,5 +185,5 @@ def build_feature_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{job_dir(spark, 'build_feature_table', data_dir)}/features"
     exports.write_feature_table(features, levels, path)
     back, _ = exports.read_feature_table(spark, path)
-    log.info("feature table: %d columns", len(back.columns))
+    log.info("feature table: %d rows, %d features", back.count(), len(feat.feature_names(back)))
     return back
