@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnscope.functions.columns import KEY, LABEL, is_yes, round_half_even
-from churnscope.operators.scores import CURRENT_MODEL, attach_scores
+from churnscope.operators.scores import CURRENT_MODEL, current_scores
 
 AUC_RANGES = 128
 CLASS_NAMES = {0: "No Churn", 1: "Churn"}
@@ -23,9 +23,9 @@ CLASS_NAMES = {0: "No Churn", 1: "Churn"}
 
 def scored_rows(customers: DataFrame, scores: DataFrame, model_version: str = CURRENT_MODEL) -> DataFrame:
     """Customers with a usable current score: customerID, label, p."""
-    attached = attach_scores(customers, scores, model_version).where(F.col("churn_probability").isNotNull())
     labels = customers.select(KEY, is_yes(LABEL).cast("int").alias("label"))
-    return attached.join(labels, KEY).select(KEY, "label", F.col("churn_probability").alias("p"))
+    current = current_scores(scores, model_version).where(F.col("churn_probability").isNotNull())
+    return labels.join(current, KEY).select(KEY, "label", F.col("churn_probability").alias("p"))
 
 
 def with_prediction(df: DataFrame, p: str = "p", cut: float = 0.5) -> DataFrame:
