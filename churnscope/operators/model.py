@@ -71,7 +71,18 @@ class FeatureEncoder(Transformer, DefaultParamsReadable, DefaultParamsWritable):
         return feat.Levels.from_json(json.loads(self.getOrDefault(self.levels_json)))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return feat.feature_table(dataset, self.levels())
+        return model_input(feat.feature_table(dataset, self.levels()))
+
+
+def model_input(df: DataFrame, names: list[str] | None = None) -> DataFrame:
+    """Missing feature values read as 0 by the forest, in fitting and scoring alike.
+
+    The forest accepts no missing values; rows missing tenure or monthly
+    charges are left out before this, so in practice only flags such as
+    ``SeniorCitizen`` can still be missing.
+    """
+    names = names if names is not None else feat.feature_names(df)
+    return df.fillna(0, subset=names)
 
 
 def forest(n_features: int, num_trees: int, max_depth: int, min_rows_per_leaf: int, seed: int,
@@ -110,7 +121,7 @@ def fit_forest(train: DataFrame, names: list[str], num_trees: int = 300, max_dep
                min_rows_per_leaf: int = 5, seed: int = 42, k_neighbours: int = 5):
     """Oversample the given training rows, then fit the forest on them only."""
     # The forest reads its input several times (split finding, binning): materialise it once.
-    data = oversampled(train, names, k_neighbours, seed).persist()
+    data = oversampled(model_input(train, names), names, k_neighbours, seed).persist()
     try:
         data.count()
         return forest(len(names), num_trees, max_depth, min_rows_per_leaf, seed).fit(data)
@@ -156,7 +167,8 @@ class SmoteForestClassifier(Estimator, HasFeaturesCol, HasLabelCol, HasSeed):
 
 def score(model, rows: DataFrame, names: list[str]) -> DataFrame:
     """Adds ``churn_probability`` (probability of label 1) and ``prediction`` (p > 0.5)."""
-    assembled = VectorAssembler(inputCols=names, outputCol="features", handleInvalid="keep").transform(rows)
+    assembled = VectorAssembler(inputCols=names, outputCol="features", handleInvalid="keep") \
+        .transform(model_input(rows, names))
     out = model.transform(assembled)
     p = vector_to_array("probability")[1]
     return out.withColumn("churn_probability", p).drop("features", "rawPrediction", "probability", "prediction") \

@@ -266,13 +266,39 @@ def nearest_neighbours(rows: DataFrame, cols: list[str], key: str = KEY, k: int
     vector shared by a third of all rows is cut down before the shuffle).
     Neighbours are searched among distinct vectors, then expanded back to
     keys: a row's candidates are the other keys of its own vector (distance 0)
-    and the first k keys of its k nearest other vectors. Returns key, rank
-    1..k, neighbour key and distance.
+    and the first k keys of its k nearest other vectors.
+
+    A row with a missing feature has no defined distance to any row: its
+    distances are null and rank after every defined one, ties by key. Returns
+    key, rank 1..k, neighbour key and distance.
     """
     pts = _points(rows, key, cols)
     m = pts.count()
     if m < k + 1:
         raise ValueError(f"need at least {k + 1} rows for {k} neighbours, got {m}")
+    complete_flag = F.forall("_x", lambda v: v.isNotNull() & ~F.isnan(v))
+    flagged = pts.withColumn("_complete", complete_flag)
+    complete = flagged.where("_complete").select(key, "_x")
+    nb = f"neighbour_{key}"
+    found = _complete_neighbours(complete, key, len(cols), k, seed, cell_size)
+    # Undefined distances: the k+1 smallest keys are enough candidates (at most 2k+2 keys reach the Spark driver).
+    first_all = [r[0] for r in pts.select(key).orderBy(key).limit(k + 1).collect()]
+    first_incomplete = [r[0] for r in flagged.where(~F.col("_complete")).select(key)
+                        .orderBy(key).limit(k + 1).collect()]
+    if first_all and len(first_incomplete) > 0:
+        fill = F.when(F.col("_complete"), F.array(*[F.lit(x) for x in first_incomplete])) \
+            .otherwise(F.array(*[F.lit(x) for x in first_all]))
+        undefined = flagged.select(key, F.explode(fill).alias(nb)).where(F.col(nb) != F.col(key)) \
+            .select(key, nb, F.lit(None).cast("double").alias("distance"))
+        found = found.select(key, nb, "distance").unionByName(undefined)
+    w = Window.partitionBy(key).orderBy(F.col("distance").asc_nulls_last(), nb)
+    return found.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k) \
+        .select(key, "rank", nb, "distance")
+
+
+def _complete_neighbours(pts: DataFrame, key: str, dims: int, k: int, seed: int, cell_size: int) -> DataFrame:
+    """Candidate neighbours (key, neighbour, distance) among rows whose features are all present."""
+    nb = f"neighbour_{key}"
     vid = pts.groupBy("_x").agg(F.min(key).alias("_vid"))
     members = pts.join(vid, "_x").select(key, "_vid", "_x")
     first_keys = members.withColumn(
@@ -280,20 +306,16 @@ def nearest_neighbours(rows: DataFrame, cols: list[str], key: str = KEY, k: int
         .select("_vid", F.col(key).alias("_nk"))
     vectors = vid.select(F.col("_vid").alias(key), "_x")
     n_vectors = vectors.count()
-    nb = f"neighbour_{key}"
     own = members.select(key, "_vid").join(first_keys, "_vid").where(F.col("_nk") != F.col(key)) \
         .select(key, F.col("_nk").alias(nb), F.lit(0.0).alias("distance"))
-    candidates = own
-    if n_vectors > 1:
-        near = _vector_neighbours(vectors, key, len(cols), min(k, n_vectors - 1), seed, cell_size) \
-            .select(F.col(key).alias("_vid"), F.col(nb).alias("_wid"), "distance")
-        others = members.select(key, "_vid").join(near, "_vid") \
-            .join(first_keys.withColumnRenamed("_vid", "_wid"), "_wid") \
-            .select(key, F.col("_nk").alias(nb), "distance")
-        candidates = own.unionByName(others)
-    w = Window.partitionBy(key).orderBy("distance", nb)
-    return candidates.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k) \
-        .select(key, "rank", nb, "distance")
+    if n_vectors <= 1:
+        return own
+    near = _vector_neighbours(vectors, key, dims, min(k, n_vectors - 1), seed, cell_size) \
+        .select(F.col(key).alias("_vid"), F.col(nb).alias("_wid"), "distance")
+    others = members.select(key, "_vid").join(near, "_vid") \
+        .join(first_keys.withColumnRenamed("_vid", "_wid"), "_wid") \
+        .select(key, F.col("_nk").alias(nb), "distance")
+    return own.unionByName(others)
 
 
 def approx_neighbours(rows: DataFrame, cols: list[str], key: str = KEY, k: int = 5,
