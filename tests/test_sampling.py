@@ -117,3 +117,18 @@ def test_exact_neighbours_all_identical(spark):
     assert len(got) == 40 and all(d == 0.0 for *_, d in got)
     assert [n for c, _, n, _ in got if c == "k0"] == ["k1", "k2", "k3", "k4", "k5"]
     assert [n for c, _, n, _ in got if c == "k3"] == ["k0", "k1", "k2", "k4", "k5"]
+
+
+def test_missing_features_rank_last(spark):
+    rows = [(f"k{i}", float(i), float(i % 2)) for i in range(5)] + [("m1", None, 1.0), ("m0", 3.0, None)]
+    df = spark.createDataFrame(rows, "customerID string, a double, b double")
+    got = {}
+    for r in S.nearest_neighbours(df, ["a", "b"], "customerID", 5).collect():
+        got.setdefault(r["customerID"], []).append((r["rank"], r["neighbour_customerID"], r["distance"]))
+    for key in ("m0", "m1"):
+        nbrs = sorted(got[key])
+        assert [n for _, n, _ in nbrs] == [x for x in ["k0", "k1", "k2", "k3", "k4", "m0", "m1"] if x != key][:5]
+        assert all(d is None for _, _, d in nbrs)
+    k2 = sorted(got["k2"])
+    assert [d is None for _, _, d in k2] == [False] * 4 + [True]
+    assert k2[-1][1] == "m0"
