@@ -64,8 +64,8 @@ HIGH_RISK = "High Risk"
 GROSS_MARGIN = 0.60
 PROBABILITY_FLOOR = 0.02
 
-# A decimal number: optional sign, digits, optional fraction, optional exponent.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# A decimal number: optional sign, digits, optional fraction, optional exponent, and nothing behind it (not even a line break).
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def col(c: str | Column) -> Column:

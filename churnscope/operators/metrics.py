@@ -37,21 +37,24 @@ def roc_auc(df: DataFrame, label: str = "label", score: str = "p",
             groups: list[str] | None = None, ranges: int = AUC_RANGES) -> DataFrame:
     """Exact ROC-AUC per group: ties count half; null when a class is empty.
 
+    Rows without a score only keep their group in the result. Without groups
+    there is always one row, also for an empty table.
+
     Returns the group columns, ``n_rows``, ``n_positive`` and ``roc_auc``.
     """
     groups = list(groups or [])
     gk = groups or ["_all"]
     base = df if groups else df.withColumn("_all", F.lit(0))
     per_score = base.groupBy(*gk, score).agg(
-        F.count_if(F.col(label) == 1).alias("_pos"),
-        F.count_if(F.col(label) == 0).alias("_neg"),
+        F.count_if((F.col(label) == 1) & F.col(score).isNotNull()).alias("_pos"),
+        F.count_if((F.col(label) == 0) & F.col(score).isNotNull()).alias("_neg"),
     )
     qs = [i / ranges for i in range(1, ranges)]
     bounds = per_score.groupBy(*gk).agg(
         F.array_distinct(F.percentile_approx(score, qs, 10_000)).alias("_bounds"))
     # One row per group holding at most ``ranges`` numbers: broadcast is bounded.
     ranged = per_score.join(F.broadcast(bounds), gk).withColumn(
-        "_range", F.size(F.filter("_bounds", lambda b: b < F.col(score))))
+        "_range", F.coalesce(F.size(F.filter("_bounds", lambda b: b < F.col(score))), F.lit(0)))
     totals = ranged.groupBy(*gk, "_range").agg(F.sum("_neg").alias("_range_neg"))
     before = Window.partitionBy(*gk).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*gk, "_range", F.coalesce(F.sum("_range_neg").over(before), F.lit(0))
@@ -59,16 +62,15 @@ def roc_auc(df: DataFrame, label: str = "label", score: str = "p",
     inside = Window.partitionBy(*gk, "_range").orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
     below = ranged.withColumn("_neg_inside", F.coalesce(F.sum("_neg").over(inside), F.lit(0)))
     joined = below.join(F.broadcast(offsets), [*gk, "_range"])
-    # Twice the Mann-Whitney statistic, an exact integer.
-    twice_u = F.sum(F.col("_pos") * (F.lit(2) * (F.col("_neg_before_range") + F.col("_neg_inside"))
-                                      + F.col("_neg")))
-    agg = joined.groupBy(*gk).agg(
-        twice_u.alias("_u2"), F.sum("_pos").alias("_p"), F.sum("_neg").alias("_n"))
+    # Twice the Mann-Whitney statistic, an exact integer that can exceed a bigint.
+    twice_below = F.lit(2) * (F.col("_neg_before_range") + F.col("_neg_inside")) + F.col("_neg")
+    twice_u = F.sum(F.col("_pos").cast("decimal(18,0)") * twice_below.cast("decimal(19,0)"))
+    agg = (joined.groupBy(*groups) if groups else joined).agg(
+        twice_u.alias("_u2"), F.coalesce(F.sum("_pos"), F.lit(0)).alias("_p"), F.coalesce(F.sum("_neg"), F.lit(0)).alias("_n"))
     auc = F.when((F.col("_p") > 0) & (F.col("_n") > 0),
                  F.col("_u2").cast("double") / (F.lit(2.0) * F.col("_p").cast("double") * F.col("_n").cast("double")))
-    out = agg.select(*gk, (F.col("_p") + F.col("_n")).cast("long").alias("n_rows"),
+    return agg.select(*groups, (F.col("_p") + F.col("_n")).cast("long").alias("n_rows"),
                      F.col("_p").cast("long").alias("n_positive"), auc.alias("roc_auc"))
-    return out.drop("_all") if not groups else out
 
 
 def confusion_counts(df: DataFrame, label: str = "label", prediction: str = "prediction",

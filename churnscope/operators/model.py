@@ -11,10 +11,12 @@ from __future__ import annotations
 
 import json
 import math
+from functools import reduce
+from multiprocessing.pool import ThreadPool
 
 import numpy as np
 
-from pyspark import keyword_only
+from pyspark import inheritable_thread_target, keyword_only
 from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -31,7 +33,9 @@ from churnscope.operators.metrics import confusion_counts, roc_auc, with_predict
 from churnscope.operators.sampling import nearest_neighbours, smote, stratified_folds, stratified_split
 
 FOREST_DEFAULTS = dict(num_trees=300, max_depth=10, min_rows_per_leaf=5, seed=42, k_neighbours=5)
-TRAIN_PARTITIONS = 8
+# Training rows per partition: small enough to sort and bin in memory.
+ROWS_PER_PARTITION = 4_000
+PARALLEL_FITS = 5
 
 
 def feature_rows(features: DataFrame) -> tuple[DataFrame, list[str]]:
@@ -92,9 +96,7 @@ def forest(n_features: int, num_trees: int, max_depth: int, min_rows_per_leaf: i
     return RandomForestClassifier(
         featuresCol=features_col, labelCol="label", numTrees=num_trees, maxDepth=max_depth,
         minInstancesPerNode=min_rows_per_leaf, featureSubsetStrategy=subset, seed=seed,
-        impurity="gini", bootstrap=True, maxMemoryInMB=2048, cacheNodeIds=True,
-        # The node-id cache grows one step per tree level, so its lineage stays short without checkpoints.
-        checkpointInterval=-1)
+        impurity="gini", bootstrap=True, maxMemoryInMB=2048)
 
 
 def oversampled(train: DataFrame, names: list[str], k: int, seed: int) -> DataFrame:
@@ -111,8 +113,8 @@ def oversampled(train: DataFrame, names: list[str], k: int, seed: int) -> DataFr
         rows = originals.unionByName(synth.select(
             F.lit(1).alias("label"), F.col("features").alias("_x"),
             F.concat(F.lit("~synthetic-"), F.col("synthetic_id").cast("string")).alias("_id")))
-    # A fixed layout keeps the fitted forest independent of upstream partitioning.
-    parts = max(TRAIN_PARTITIONS, train.sparkSession.sparkContext.defaultParallelism)
+    # The layout follows the row count alone, so the fitted forest does not depend on the cluster.
+    parts = 1 + max(2 * n_neg, n_pos + n_neg) // ROWS_PER_PARTITION
     return rows.repartition(parts, "_id").sortWithinPartitions("_id") \
         .select("label", array_to_vector("_x").alias("features"))
 
@@ -196,17 +198,23 @@ def cross_validate(rows: DataFrame, names: list[str], n_folds: int = 5, **params
     all rounded half to even to 4 places after computing.
     """
     seed = params.get("seed", 42)
+    spark = rows.sparkSession
     folded = stratified_folds(rows, "label", KEY, n_folds, seed).persist()
-    scored = None
+    folded.count()
+
+    def fit_fold(fold: int) -> DataFrame:
+        spark.createDataFrame([(fold,)], "fold int")  # makes this session, with its settings, the thread's active one
+        model = fit_forest(folded.where(F.col("fold") != fold).drop("fold"), names, **params)
+        held_out = score(model, folded.where(F.col("fold") == fold), names)
+        return held_out.select("fold", "label", F.col("churn_probability").alias("p"))
+
+    # The fits are independent, and one alone leaves most of the cluster idle between its many short jobs.
+    with ThreadPool(min(n_folds, PARALLEL_FITS)) as pool:
+        scored = reduce(DataFrame.unionByName, pool.map(inheritable_thread_target(spark)(fit_fold), range(n_folds))).persist()
     try:
-        for f in range(n_folds):
-            train = folded.where(F.col("fold") != f).drop("fold")
-            valid = folded.where(F.col("fold") == f)
-            model = fit_forest(train, names, **params)
-            s = score(model, valid, names).select("fold", "label", F.col("churn_probability").alias("p"))
-            scored = s if scored is None else scored.unionByName(s)
         aucs = roc_auc(scored, "label", "p", ["fold"]).collect()
     finally:
+        scored.unpersist()
         folded.unpersist()
     by_fold = {r["fold"]: r["roc_auc"] for r in aucs}
     fold_scores = [by_fold.get(f) for f in range(n_folds)]
@@ -224,7 +232,8 @@ def holdout(rows: DataFrame, names: list[str], test_share: float = 0.2, **params
     seed = params.get("seed", 42)
     split = stratified_split(rows, "label", KEY, test_share, seed).persist()
     model = fit_forest(split.where(~F.col("is_test")).drop("is_test"), names, **params)
-    test_scored = score(model, split.where(F.col("is_test")), names)
+    # Several metrics read these rows; scoring them each time would cost as much again.
+    test_scored = score(model, split.where(F.col("is_test")), names).persist()
     return model, split, test_scored
 
 

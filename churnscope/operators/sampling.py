@@ -279,10 +279,15 @@ def nearest_neighbours(rows: DataFrame, cols: list[str], key: str = KEY, k: int
     complete_flag = F.forall("_x", lambda v: v.isNotNull() & ~F.isnan(v))
     flagged = pts.withColumn("_complete", complete_flag)
     complete = flagged.where("_complete").select(key, "_x")
-    nb = f"neighbour_{key}"
     found = _complete_neighbours(complete, key, len(cols), k, seed, cell_size)
+    return _ranked_with_undefined(found, flagged, key, k)
+
+
+def _ranked_with_undefined(found: DataFrame, flagged: DataFrame, key: str, k: int) -> DataFrame:
+    """Add the undefined distances of rows with missing features behind the defined ones and keep ranks 1 to k."""
+    nb = f"neighbour_{key}"
     # Undefined distances: the k+1 smallest keys are enough candidates (at most 2k+2 keys reach the Spark driver).
-    first_all = [r[0] for r in pts.select(key).orderBy(key).limit(k + 1).collect()]
+    first_all = [r[0] for r in flagged.select(key).orderBy(key).limit(k + 1).collect()]
     first_incomplete = [r[0] for r in flagged.where(~F.col("_complete")).select(key)
                         .orderBy(key).limit(k + 1).collect()]
     if first_all and len(first_incomplete) > 0:
@@ -325,19 +330,18 @@ def approx_neighbours(rows: DataFrame, cols: list[str], key: str = KEY, k: int =
     Candidates come from a bounded neighbourhood per projection; every
     reported distance is exact and ranked as in :func:`nearest_neighbours`.
     """
-    points = _points(rows, key, cols)
+    flagged = _points(rows, key, cols).withColumn("_complete", F.forall("_x", lambda v: v.isNotNull() & ~F.isnan(v)))
+    count = flagged.count()
+    if count < k + 1:
+        raise ValueError(f"need at least {k + 1} rows for {k} neighbours, got {count}")
+    points = flagged.where("_complete").select(key, "_x")
     found = None
     for i in range(projections):
-        m, pts, splits = _prepare(points, key, len(cols), seed, i, cell_size)
-        if m < k + 1:
-            raise ValueError(f"need at least {k + 1} rows for {k} neighbours, got {m}")
+        _, pts, splits = _prepare(points, key, len(cols), seed, i, cell_size)
         part = _adjacent_cells(pts, key, k, len(splits) - 2)
         found = part if found is None else found.unionByName(part)
     nb = f"neighbour_{key}"
-    pairs = found.groupBy(key, nb).agg(F.min("distance").alias("distance"))
-    w = Window.partitionBy(key).orderBy("distance", nb)
-    return pairs.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k) \
-        .select(key, "rank", nb, "distance")
+    return _ranked_with_undefined(found.groupBy(key, nb).agg(F.min("distance").alias("distance")), flagged, key, k)
 
 
 def smote(minority: DataFrame, neighbours: DataFrame, cols: list[str], n_new: int,

@@ -141,7 +141,7 @@ WITH per_customer AS (
 )
 SELECT Contract,
        COUNT(*) AS customer_count,
-       CAST(ROUND(SUM(CAST(TotalCharges AS DECIMAL(20, 2))), 2) AS DOUBLE) AS total_charges
+       ROUND(SUM(TotalCharges), 2) AS total_charges
 FROM per_customer
 GROUP BY Contract
 """

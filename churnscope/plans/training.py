@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import logging
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -138,6 +139,16 @@ def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
+def is_saved(spark: SparkSession, path: str) -> bool:
+    """Whether a model was saved at the path; anything but a missing folder is an error."""
+    try:
+        return bool(spark.read.text(f"{path}/metadata").head(1))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+
+
 def model_round_trip_job(spark: SparkSession, data_dir: str, params: dict | None = None) -> DataFrame:
     """Save the fitted forest with its levels, reload it and score every customer with both."""
     _, levels, rows, names, model, _, _ = _fit_holdout(spark, data_dir, params)
@@ -211,11 +222,10 @@ def metrics_document_job(spark: SparkSession, data_dir: str, params: dict | None
 def score_and_export_job(spark: SparkSession, data_dir: str, params: dict | None = None) -> DataFrame:
     """Score every customer with the saved forest, build the value table and export it."""
     path = f"{job_dir(spark, 'train_and_evaluate', data_dir)}/model"
-    try:
-        pipeline = load_model(path)
-    except Exception:
-        train_and_evaluate_job(spark, data_dir, params)
-        pipeline = load_model(path)
+    if not is_saved(spark, path):
+        _, levels, _, names, model, _, _ = _fit_holdout(spark, data_dir, params)
+        save_model(spark, forest_model.scoring_pipeline(levels, names, model), path)
+    pipeline = load_model(path)
     base = load_customers(spark, data_dir).persist()
     probs = forest_model.score_raw(pipeline, base).select(KEY, "churn_probability")
     values = value_rows(base, probs).persist()

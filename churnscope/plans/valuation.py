@@ -148,9 +148,9 @@ def roc_auc_by_model_version_job(spark: SparkSession, data_dir: str) -> DataFram
     """ROC-AUC of every model version over the customers it scored usably."""
     base = load_customers(spark, data_dir)
     latest = scores.latest_scores(read_scores(spark, data_dir))
-    usable = latest.where(F.col("churn_probability").isNotNull() & ~F.isnan("churn_probability"))
+    usable = latest.withColumn("p", F.nanvl("churn_probability", F.lit(None).cast("double")))
     labels = base.select(KEY, is_yes("Churn").cast("int").alias("label"))
-    rows = usable.join(labels, KEY).select("model_version", "label", F.col("churn_probability").alias("p"))
+    rows = usable.join(labels, KEY, "left").select("model_version", "label", "p")
     return metrics.roc_auc(rows, groups=["model_version"])
 
 

@@ -134,9 +134,8 @@ class SubscriberStateStream:
         return changes.where(F.col("op") != F.lit("delete"))
 
     def handle(self, batch: DataFrame, epoch: int) -> None:
+        """Fold one micro-batch in. A batch that comes again changes nothing, so none is skipped by its number."""
         head = self.table.latest()
-        if head is not None and head.get("epoch", -1) >= epoch:
-            return  # published before a restart; folding it again would change nothing
         fresh = updates.winning_changes(batch).persist()
         old = delta = None
         try:
@@ -232,9 +231,8 @@ class ScoreStream:
         return value.value_rows(base, probs)
 
     def handle(self, batch: DataFrame, epoch: int) -> None:
+        """Fold one micro-batch in. A batch that comes again changes nothing, so none is skipped by its number."""
         head = self.table.latest()
-        if head is not None and head.get("epoch", -1) >= epoch:
-            return
         one = batch.where(F.col("model_version") == F.lit(self.model_version))
         fresh = one.groupBy(KEY).agg(F.max(scores.latest_order()).alias("_w")).persist()
         old = delta = None
