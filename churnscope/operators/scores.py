@@ -77,3 +77,16 @@ def score_coverage(customers: DataFrame, scores: DataFrame) -> DataFrame:
         F.col("usable").cast("long"), (F.col("customers") - F.col("scored")).cast("long").alias("unscored"),
         F.col("orphan_keys").cast("long"),
     )
+
+
+def score_drift(customers: DataFrame, scores: DataFrame, high_risk: float = 0.6) -> DataFrame:
+    """Mean scores of the previous and the current model per contract and payment method, over customers scored by both."""
+    previous = current_scores(scores, PREVIOUS_MODEL).select(KEY, F.col("churn_probability").alias("previous"))
+    current = current_scores(scores, CURRENT_MODEL).select(KEY, F.col("churn_probability").alias("current"))
+    both = customers.select(KEY, "Contract", "PaymentMethod").join(previous, KEY).join(current, KEY).where("previous is not null and current is not null")
+    segment = F.explode(F.array(F.struct(F.lit("Contract Type").alias("segment_type"), F.col("Contract").alias("segment_value")),
+                                F.struct(F.lit("Payment Method").alias("segment_type"), F.col("PaymentMethod").alias("segment_value"))))
+    return both.select(segment.alias("s"), "previous", "current").groupBy("s.segment_type", "s.segment_value").agg(
+        F.count(F.lit(1)).alias("customer_count"), F.avg("previous").alias("mean_previous"), F.avg("current").alias("mean_current"),
+        F.avg(F.col("current") - F.col("previous")).alias("mean_change"), F.count_if(F.col("previous") > high_risk).alias("high_risk_previous"),
+        F.count_if(F.col("current") > high_risk).alias("high_risk_current"))

@@ -154,6 +154,11 @@ def roc_auc_by_model_version_job(spark: SparkSession, data_dir: str) -> DataFram
     return metrics.roc_auc(rows, groups=["model_version"])
 
 
+def score_drift_by_segment_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the current model moved risk, compared with the previous one."""
+    return scores.score_drift(load_customers(spark, data_dir), read_scores(spark, data_dir))
+
+
 def tier_transitions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers and monthly charges moving between tiers from the older to the current model."""
     base = load_customers(spark, data_dir).select(KEY, "MonthlyCharges")
