@@ -160,4 +160,5 @@ def read_archive(spark: SparkSession, path: str, range_bytes: int = 32 << 20) ->
         names = [c.split()[0] for c in RECORDS.split(", ")]
         return pa.record_batch([pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds)], names)
 
-    return cuts.repartition("path", "start").mapInArrow(read, RECORDS)
+    # A number given outright keeps Spark from merging these few small rows, and the reading behind them, into one task.
+    return cuts.repartition(max(1, cuts.count())).mapInArrow(read, RECORDS)
