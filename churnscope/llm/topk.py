@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 EXACT = 2.0 ** 53  # integers up to here are exact as doubles
+MOST_TASKS = 20_000  # more blocks than this share tasks
 MATCHES = "query_id long, vec_id long, score long"
 
 
@@ -84,6 +85,8 @@ def top_matches(vectors: DataFrame, is_query, k: int = 5, scale: int = 256, bloc
     asking = (queries.withColumn("group", F.pmod(F.xxhash64("vec_id"), F.lit(groups)).cast("int"))
               .withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long")))).withColumn("asked", F.lit(True)))
     columns = ["shard", "group", "size", "vec_id", "vector", "asked"]
-    found = dealt.select(columns).union(asking.select(columns)).groupBy("shard", "group", "size").applyInArrow(_search_block(k), MATCHES)
+    # Searching costs far more than its few bytes suggest, so the number of tasks follows the blocks.
+    blocks = dealt.select(columns).union(asking.select(columns)).repartition(min(shards * groups, MOST_TASKS), "shard", "group", "size")
+    found = blocks.groupBy("shard", "group", "size").applyInArrow(_search_block(k), MATCHES)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
