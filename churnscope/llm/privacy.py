@@ -19,6 +19,7 @@ LOCAL = "[A-Za-z0-9._%+-]"
 SPAN = "array<struct<kind:string,start:int,end:int,value:string>>"
 NOT_WORD = r"[^\p{L}\p{N}]+"
 BROADCAST_TERMS = 100_000  # terms of at most 64 characters; larger sets are joined by shuffling
+SPREAD = 32  # tasks that share the copies of one text
 
 # Each kind: a text to search in, as long as the original, and a pattern for it. The texts spare the patterns
 # repeated groups, which make the regular expression engine recurse once per repetition and fail on long runs.
@@ -130,13 +131,15 @@ def find_private(docs: DataFrame, disclosure: float = 0.9, removal: float = 0.97
     entities = F.array_distinct(F.transform("found", lambda s: F.lower(s["value"])))
     holders = stored(found.select(F.xxhash64("text").alias("key"), F.length("text").alias("size"), _words(F.col("text")).alias("words"), entities.alias("entities")), "holders")
     terms = revealing_terms(docs, holders, disclosure, support)
-    per_term = (holders.select("key", "size", F.explode("entities").alias("entity")).join(terms, "entity")
+    per_term = (holders.select("key", "size", F.explode("entities").alias("entity")).distinct().join(terms, "entity")
                 .groupBy("key", "size", "term").agg(F.max("level").alias("level")))
     choice = lambda condition: F.array_join(F.array_sort(F.collect_list(F.when(condition, F.col("term")))), "|")
     per_text = per_term.groupBy("key", "size").agg(choice(F.col("level") < removal).alias("weak"), choice(F.col("level") >= removal).alias("strong"))
 
-    rows = docs.select(F.struct("*").alias("doc"), text.alias("text"))
-    rows = rows.join(per_text, (F.xxhash64("text") == F.col("key")) & (F.length("text") == F.col("size")), "left")
+    # Copies of a text share its key, so its few words go to several tasks and each copy to one of them.
+    per_text = per_text.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    rows = docs.select(F.struct("*").alias("doc"), text.alias("text"), F.pmod(F.monotonically_increasing_id(), F.lit(SPREAD)).cast("int").alias("own"))
+    rows = rows.join(per_text, (F.xxhash64("text") == F.col("key")) & (F.length("text") == F.col("size")) & (F.col("own") == F.col("part")), "left")
     spans = []
     for kind, words in (("term", F.col("weak")), ("removed", F.col("strong"))):
         pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), words, F.lit(r")(?![\p{L}\p{N}])"))
