@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnscope.functions.columns import (
+    GROSS_MARGIN,
     HIGH_RISK,
     KEY,
     SEGMENT_DIMENSIONS,
@@ -30,7 +31,7 @@ VALUE_COLUMNS = ["customerID", "tenure", "MonthlyCharges", "TotalCharges", "Chur
                  "predicted_cltv", "historical_value_to_date", "risk_tier"]
 
 
-def value_columns(p: str = "churn_probability", total: str = "TotalCharges") -> list[F.Column]:
+def value_columns(p: str = "churn_probability", total: str = "TotalCharges", margin: float = GROSS_MARGIN) -> list[F.Column]:
     """The value-table columns from raw charges and an unrounded probability.
 
     Tier and value come from the unrounded probability; numbers are rounded
@@ -44,21 +45,22 @@ def value_columns(p: str = "churn_probability", total: str = "TotalCharges") ->
         round_half_even(cleaned, 2).alias("TotalCharges"),
         F.col("Churn"),
         round_half_even(p, 2).alias("churn_probability"),
-        round_half_even(predicted_cltv("MonthlyCharges", p), 2).alias("predicted_cltv"),
+        round_half_even(predicted_cltv("MonthlyCharges", p, margin), 2).alias("predicted_cltv"),
         round_half_even(cleaned, 2).alias("historical_value_to_date"),
         risk_tier(p).alias("risk_tier"),
     ]
 
 
-def value_rows(customers: DataFrame, probabilities: DataFrame) -> DataFrame:
-    """Per-customer value table from customers and a (customerID, churn_probability) table."""
+def value_rows(customers: DataFrame, probabilities: DataFrame, margin: float = GROSS_MARGIN) -> DataFrame:
+    """Per-customer value table from customers, a (customerID, churn_probability) table and the gross margin."""
     base = customers.select(KEY, "tenure", "MonthlyCharges", "TotalCharges", "Churn")
     joined = base.join(probabilities.select(KEY, "churn_probability"), KEY, "left")
-    return joined.select(*value_columns())
+    return joined.select(*value_columns(margin=margin))
 
 
-def value_from_scores(customers: DataFrame, scores: DataFrame, model_version: str = CURRENT_MODEL) -> DataFrame:
-    return value_rows(customers, current_scores(scores, model_version))
+def value_from_scores(customers: DataFrame, scores: DataFrame, model_version: str = CURRENT_MODEL,
+                      margin: float = GROSS_MARGIN) -> DataFrame:
+    return value_rows(customers, current_scores(scores, model_version), margin)
 
 
 def exact_mean(c) -> F.Column:
@@ -152,6 +154,14 @@ def cohort_value_summary(values: DataFrame) -> DataFrame:
     ).orderBy("tenure_cohort")
 
 
+def value_at_risk(values: DataFrame) -> DataFrame:
+    """Customers, monthly revenue and lifetime value per tenure cohort and risk tier (null: no tier)."""
+    total = lambda c: F.coalesce(money_sum(c), F.lit(0.0))
+    return values.groupBy(tenure_cohort("tenure").alias("tenure_cohort"), "risk_tier").agg(
+        F.count(F.lit(1)).alias("customer_count"), total("MonthlyCharges").alias("monthly_revenue"),
+        total("predicted_cltv").alias("total_predicted_cltv"))
+
+
 def _deciles(step: float, count: int) -> list[float]:
     return [round(step * i, 10) for i in range(1, count + 1)]
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnscope.functions.columns import KEY
+from churnscope.functions.columns import GROSS_MARGIN, KEY
 from churnscope.operators import features as feat
 from churnscope.operators.customers import customers
 from churnscope.operators.metrics import scored_rows
@@ -32,8 +32,9 @@ def load_training_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, l
     return rows, names
 
 
-def load_value_rows(spark: SparkSession, data_dir: str, model_version: str = CURRENT_MODEL) -> DataFrame:
-    return value_from_scores(load_customers(spark, data_dir), read_scores(spark, data_dir), model_version)
+def load_value_rows(spark: SparkSession, data_dir: str, model_version: str = CURRENT_MODEL,
+                    margin: float = GROSS_MARGIN) -> DataFrame:
+    return value_from_scores(load_customers(spark, data_dir), read_scores(spark, data_dir), model_version, margin)
 
 
 def load_value_rows_with_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnscope.functions.columns import KEY, is_yes, risk_tier, round_half_even
-from churnscope.operators import metrics, scores, value
+from churnscope.functions.columns import GROSS_MARGIN, KEY, is_yes, risk_tier, round_half_even
+from churnscope.operators import history, metrics, scores, value
 from churnscope.operators.reports import adoption_funnel, churn_by_segment, tenure_cohorts
 from churnscope.plans.inputs import (
     load_customers,
@@ -17,7 +17,7 @@ from churnscope.plans.inputs import (
     load_value_rows_with_segments,
 )
 from churnscope.sources import exports
-from churnscope.sources.tables import job_dir, read_scores
+from churnscope.sources.tables import job_dir, read_scores, read_updates
 
 log = logging.getLogger(__name__)
 
@@ -35,9 +35,9 @@ def score_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.score_coverage(load_customers(spark, data_dir), read_scores(spark, data_dir))
 
 
-def export_value_from_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_value_from_scores_job(spark: SparkSession, data_dir: str, margin: float = GROSS_MARGIN) -> DataFrame:
     """Value rows from outside scores, exported as CSV, with the tier summary logged."""
-    values = load_value_rows(spark, data_dir).persist()
+    values = load_value_rows(spark, data_dir, margin=margin).persist()
     exports.write_csv(values, f"{job_dir(spark, 'export_value_from_scores', data_dir)}/cltv_by_customer")
     report_tiers(values)
     return values
@@ -85,6 +85,16 @@ def cohort_value_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return value.cohort_value_summary(load_value_rows(spark, data_dir))
 
 
+def value_at_risk_by_cohort_and_tier_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and lifetime value crossed by cohort and tier, to split a retention budget."""
+    return value.value_at_risk(load_value_rows(spark, data_dir))
+
+
+def attrition_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether customers whom a model rated risky did leave in the 30 days after."""
+    return history.attrition_after_scores(load_customers(spark, data_dir), read_updates(spark, data_dir), read_scores(spark, data_dir))
+
+
 def cltv_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return value.cltv_quantiles(load_value_rows(spark, data_dir))
 
