@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import math
+from collections.abc import Callable
 from functools import reduce
 from multiprocessing.pool import ThreadPool
 
@@ -191,39 +192,67 @@ def score_raw(pipeline: PipelineModel, raw: DataFrame) -> DataFrame:
     return out.select(KEY, p.alias("churn_probability"), (p > 0.5).cast("int").alias("prediction"))
 
 
-def cross_validate(rows: DataFrame, names: list[str], n_folds: int = 5, **params) -> DataFrame:
-    """Fold AUCs of forests fit on the other folds (oversampled there only).
+def in_session(spark, work: Callable) -> Callable:
+    """``work`` with this session, and so its settings, active in whatever thread runs it."""
 
-    One row: n_folds, fold_scores, mean_roc_auc, std_roc_auc (population),
-    all rounded half to even to 4 places after computing.
+    def run(*args):
+        spark.createDataFrame([(0,)], "x int")
+        return work(*args)
+
+    return inheritable_thread_target(spark)(run)
+
+
+def fold_aucs(rows: DataFrame, names: list[str], learners: dict[str, Estimator], n_folds: int = 5, seed: int = 42,
+              k_neighbours: int = 5) -> dict[str, list[float | None]]:
+    """Exact ROC-AUC of every learner on every fold (null if the fold lacks a class).
+
+    Each learner is fitted on the other folds, which are oversampled by
+    themselves, once for all learners, and scores the fold's original rows.
     """
-    seed = params.get("seed", 42)
     spark = rows.sparkSession
     folded = stratified_folds(rows, "label", KEY, n_folds, seed).persist()
     folded.count()
 
     def fit_fold(fold: int) -> DataFrame:
-        spark.createDataFrame([(fold,)], "fold int")  # makes this session, with its settings, the thread's active one
-        model = fit_forest(folded.where(F.col("fold") != fold).drop("fold"), names, **params)
-        held_out = score(model, folded.where(F.col("fold") == fold), names)
-        return held_out.select("fold", "label", F.col("churn_probability").alias("p"))
+        train = model_input(folded.where(F.col("fold") != fold).drop("fold"), names)
+        data = oversampled(train, names, k_neighbours, seed).persist()
+        held_out = folded.where(F.col("fold") == fold)
+        try:
+            data.count()
+            scored = [score(learner.copy().fit(data), held_out, names).withColumn("learner", F.lit(name)) for name, learner in learners.items()]
+        finally:
+            data.unpersist()
+        return reduce(DataFrame.unionByName, scored).select("learner", "fold", "label", F.col("churn_probability").alias("p"))
 
     # The fits are independent, and one alone leaves most of the cluster idle between its many short jobs.
     with ThreadPool(min(n_folds, PARALLEL_FITS)) as pool:
-        scored = reduce(DataFrame.unionByName, pool.map(inheritable_thread_target(spark)(fit_fold), range(n_folds))).persist()
+        scored = reduce(DataFrame.unionByName, pool.map(in_session(spark, fit_fold), range(n_folds))).persist()
     try:
-        aucs = roc_auc(scored, "label", "p", ["fold"]).collect()
+        found = {(r["learner"], r["fold"]): r["roc_auc"] for r in roc_auc(scored, "label", "p", ["learner", "fold"]).collect()}
     finally:
         scored.unpersist()
         folded.unpersist()
-    by_fold = {r["fold"]: r["roc_auc"] for r in aucs}
-    fold_scores = [by_fold.get(f) for f in range(n_folds)]
-    # n_folds numbers: summarised on the Spark driver.
-    arr = np.array([x if x is not None else np.nan for x in fold_scores], dtype=float)
-    mean, std = float(np.mean(arr)), float(np.std(arr))
-    r4 = lambda x: None if x is None or np.isnan(x) else float(np.rint(x * 1e4) / 1e4)
+    return {name: [found.get((name, fold)) for fold in range(n_folds)] for name in learners}
+
+
+def summary(scores: list[float | None]) -> tuple[list[float | None], float | None, float | None]:
+    """Fold scores, their mean and their population standard deviation, each rounded half to even to 4 places."""
+    values = np.array([np.nan if x is None else x for x in scores], dtype=float)
+    rounded = lambda x: None if np.isnan(x) else float(np.rint(x * 1e4) / 1e4)
+    return [rounded(x) for x in values], rounded(values.mean()), rounded(values.std())
+
+
+def cross_validate(rows: DataFrame, names: list[str], n_folds: int = 5, **params) -> DataFrame:
+    """Fold AUCs of forests fit on the other folds (oversampled there only).
+
+    One row: n_folds, fold_scores, mean_roc_auc, std_roc_auc (population),
+    all rounded half to even to 4 places after computing.
+    """
+    chosen = {**FOREST_DEFAULTS, **params}
+    k_neighbours = chosen.pop("k_neighbours")
+    scores = fold_aucs(rows, names, {"forest": forest(len(names), **chosen)}, n_folds, chosen["seed"], k_neighbours)
     return rows.sparkSession.createDataFrame(
-        [(n_folds, [r4(x) for x in fold_scores], r4(mean), r4(std))],
+        [(n_folds, *summary(scores["forest"]))],
         "n_folds int, fold_scores array<double>, mean_roc_auc double, std_roc_auc double")
 
 

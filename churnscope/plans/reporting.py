@@ -179,10 +179,15 @@ def descriptive_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return drivers
 
 
+def feature_table_path(spark: SparkSession, data_dir: str) -> str:
+    """Where the feature table of a data folder is stored."""
+    return f"{job_dir(spark, 'build_feature_table', data_dir)}/features"
+
+
 def build_feature_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the feature table with its key and its levels beside it; log its shape."""
     features, levels = load_features(spark, data_dir)
-    path = f"{job_dir(spark, 'build_feature_table', data_dir)}/features"
+    path = feature_table_path(spark, data_dir)
     exports.write_feature_table(features, levels, path)
     back, _ = exports.read_feature_table(spark, path)
     log.info("feature table: %d rows, %d features", back.count(), len(feat.feature_names(back)))

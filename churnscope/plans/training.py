@@ -4,20 +4,23 @@ from __future__ import annotations
 
 import json
 import logging
+from multiprocessing.pool import ThreadPool
 
 from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnscope.functions.columns import KEY, round_half_even
+from churnscope.functions.columns import GROSS_MARGIN, KEY, risk_tier, round_half_even
 from churnscope.operators import model as forest_model
 from churnscope.operators import sampling
 from churnscope.operators.model import FOREST_DEFAULTS
-from churnscope.operators.value import value_rows
+from churnscope.operators.value import VALUE_COLUMNS, value_rows
+from churnscope.plans.changefeed import current_state
 from churnscope.plans.inputs import load_customers, load_features
 from churnscope.sources import exports
-from churnscope.sources.tables import job_dir
+from churnscope.sources.tables import SUBSCRIBERS, job_dir, table_path
 
 log = logging.getLogger(__name__)
 
@@ -187,8 +190,11 @@ def train_and_evaluate_job(spark: SparkSession, data_dir: str, params: dict | No
     features, levels, rows, names = _rows(spark, data_dir)
     excluded = forest_model.excluded_count(features).first()["excluded_rows"]
     profile = rows.agg(F.count(F.lit(1)).alias("n"), F.avg(F.col("label").cast("double")).alias("s")).first()
-    cv = forest_model.cross_validate(rows, names, 5, **params).first().asDict()
-    model, split, test_scored = forest_model.holdout(rows, names, 0.2, **params)
+    validate = forest_model.in_session(spark, lambda: forest_model.cross_validate(rows, names, 5, **params).first().asDict())
+    with ThreadPool(1) as pool:
+        validation = pool.apply_async(validate)
+        model, split, test_scored = forest_model.holdout(rows, names, 0.2, **params)
+        cv = validation.get()
     hold = forest_model.holdout_metrics(test_scored).first().asDict()
     imp = spark.createDataFrame(forest_model.importances(model, names), "feature string, importance double")
     top = [(r["feature"], r["importance"]) for r in top_features(imp).collect()]
@@ -219,17 +225,27 @@ def metrics_document_job(spark: SparkSession, data_dir: str, params: dict | None
     return text.select(F.from_json("value", schema).alias("doc")).select("doc.*")
 
 
-def score_and_export_job(spark: SparkSession, data_dir: str, params: dict | None = None) -> DataFrame:
-    """Score every customer with the saved forest, build the value table and export it."""
+def saved_model(spark: SparkSession, data_dir: str, params: dict | None = None) -> PipelineModel:
+    """The forest that training saved for this data folder; without one, it is fitted and saved now."""
     path = f"{job_dir(spark, 'train_and_evaluate', data_dir)}/model"
     if not is_saved(spark, path):
         _, levels, _, names, model, _, _ = _fit_holdout(spark, data_dir, params)
         save_model(spark, forest_model.scoring_pipeline(levels, names, model), path)
-    pipeline = load_model(path)
+    return load_model(path)
+
+
+def value_export_path(spark: SparkSession, data_dir: str) -> str:
+    """Where the dashboard finds the value table of the saved model."""
+    return f"{job_dir(spark, 'score_and_export', data_dir)}/cltv_by_customer"
+
+
+def score_and_export_job(spark: SparkSession, data_dir: str, params: dict | None = None, margin: float = GROSS_MARGIN) -> DataFrame:
+    """Score every customer with the saved forest, build the value table and export it."""
+    pipeline = saved_model(spark, data_dir, params)
     base = load_customers(spark, data_dir).persist()
     probs = forest_model.score_raw(pipeline, base).select(KEY, "churn_probability")
-    values = value_rows(base, probs).persist()
-    exports.write_csv(values, f"{job_dir(spark, 'score_and_export', data_dir)}/cltv_by_customer")
+    values = value_rows(base, probs, margin).persist()
+    exports.write_csv(values, value_export_path(spark, data_dir))
     from churnscope.plans.valuation import report_tiers
 
     report_tiers(values)
@@ -247,3 +263,54 @@ def full_retention_run_job(spark: SparkSession, data_dir: str, params: dict | No
     stages.append(("score_and_export", score_and_export_job(spark, data_dir, params).count()))
     return spark.createDataFrame([(i + 1, n, c) for i, (n, c) in enumerate(stages)],
                                  "step int, stage string, output_rows bigint")
+
+
+def rescore_current_customers_job(spark: SparkSession, data_dir: str, params: dict | None = None, margin: float = GROSS_MARGIN) -> DataFrame:
+    """Score all current customers with the saved forest and refresh the exported value table.
+
+    ``previous_risk_tier`` is the tier that the same forest gives the customer's
+    record in the export, before any change; null if there is no trusted one.
+    """
+    pipeline = saved_model(spark, data_dir, params)
+    current = current_state(spark, data_dir).persist()
+    before = forest_model.score_raw(pipeline, load_customers(spark, data_dir)).select(KEY, risk_tier("churn_probability").alias("previous_risk_tier"))
+    values = value_rows(current, forest_model.score_raw(pipeline, current), margin).join(before, KEY, "left").persist()
+    exports.write_csv(values.select(VALUE_COLUMNS), value_export_path(spark, data_dir))
+    return values
+
+
+def dashboard_from_csv(spark: SparkSession, csv_path: str, margin: float = GROSS_MARGIN, params: dict | None = None) -> DataFrame:
+    """Take a company's own CSV export through reports, features, training and scoring; returns the value table.
+
+    Columns are found by their header names; an empty field is a missing value.
+    Everything the single jobs write is written for this export too.
+    """
+    from churnscope.plans.reporting import build_feature_table_job, descriptive_reports_job
+
+    data_dir = job_dir(spark, "csv_exports", csv_path)
+    exports.write_parquet(exports.read_export_csv(spark, csv_path, null_tokens=[""]), table_path(data_dir, SUBSCRIBERS))
+    descriptive_reports_job(spark, data_dir)
+    build_feature_table_job(spark, data_dir)
+    train_and_evaluate_job(spark, data_dir, params)
+    return score_and_export_job(spark, data_dir, params, margin)
+
+
+def compare_churn_models(spark: SparkSession, feature_path: str, num_trees: int = 300, boosting_rounds: int = 20, seed: int = 42) -> DataFrame:
+    """Cross-validated ROC-AUC of two forests and boosted trees on a stored feature table, best first in ``rank``."""
+    features, _ = exports.read_feature_table(spark, feature_path)
+    rows, names = forest_model.feature_rows(features)
+    rows = rows.persist()
+    leaf = FOREST_DEFAULTS["min_rows_per_leaf"]
+    learners = {
+        "forest": forest_model.forest(len(names), num_trees, 10, leaf, seed),
+        "forest_shallow": forest_model.forest(len(names), num_trees, 5, leaf, seed),
+        "boosted_trees": GBTClassifier(labelCol="label", maxIter=boosting_rounds, maxDepth=4, stepSize=0.2, minInstancesPerNode=leaf, seed=seed),
+    }
+    scores = forest_model.fold_aucs(rows, names, learners, seed=seed)
+    mean = lambda name: sum(x or 0.0 for x in scores[name]) / len(scores[name])
+    ranked = sorted(learners, key=lambda name: (-mean(name), name))
+    count = rows.count()
+    rows.unpersist()
+    return spark.createDataFrame(
+        [(name, count, len(names), *forest_model.summary(scores[name]), rank) for rank, name in enumerate(ranked, 1)],
+        "candidate string, n_rows bigint, n_features int, fold_scores array<double>, mean_roc_auc double, std_roc_auc double, rank int")
