@@ -4,7 +4,7 @@ E-mail and IP addresses, card and phone numbers are found by their form. They
 are the protected entities. A term reveals an entity if seeing the term makes
 the entity much likelier than it is in the corpus at large: if their pointwise
 mutual information comes near the entity's own information content. Such
-terms are masked wherever the entity itself stands in the same document.
+terms are masked in every document, as they give the entity away on their own.
 """
 
 from __future__ import annotations
@@ -89,7 +89,9 @@ def _words(text: Column) -> Column:
 
 
 def revealing_terms(docs: DataFrame, holders: DataFrame, disclosure: float, support: float) -> DataFrame:
-    """(entity, term, level): terms whose mutual information with an entity reaches ``disclosure`` of the entity's own.
+    """(term, level): terms whose mutual information with an entity reaches ``disclosure`` of the entity's own.
+
+    ``level`` is the share reached, the highest one if a term reveals several entities.
 
     ``docs`` has every ``text``; ``holders`` has ``words`` and ``entities`` of
     those with personal data. All counts are of word occurrences over the whole
@@ -116,7 +118,7 @@ def revealing_terms(docs: DataFrame, holders: DataFrame, disclosure: float, supp
     shared = F.log2(F.col("together") * total / (F.col("anywhere") * F.col("beside")))
     level = F.when(F.col("beside") < total, shared / content)
     return (pairs.join(counts, F.col("term") == F.col("known")).join(sizes, "entity").withColumn("level", level)
-            .where(F.col("level") >= disclosure).select("entity", "term", "level"))
+            .where(F.col("level") >= disclosure).groupBy("term").agg(F.max("level").alias("level")))
 
 
 def find_private(docs: DataFrame, disclosure: float = 0.9, removal: float = 0.97, support: float = 5.0) -> DataFrame:
@@ -129,12 +131,14 @@ def find_private(docs: DataFrame, disclosure: float = 0.9, removal: float = 0.97
     text = F.coalesce("text", F.lit(""))
     found = docs.select(text.alias("text"), personal_data(text).alias("found")).where(F.size("found") > 0)
     entities = F.array_distinct(F.transform("found", lambda s: F.lower(s["value"])))
-    holders = stored(found.select(F.xxhash64("text").alias("key"), F.length("text").alias("size"), _words(F.col("text")).alias("words"), entities.alias("entities")), "holders")
-    terms = revealing_terms(docs, holders, disclosure, support)
-    per_term = (holders.select("key", "size", F.explode("entities").alias("entity")).distinct().join(terms, "entity")
-                .groupBy("key", "size", "term").agg(F.max("level").alias("level")))
-    choice = lambda condition: F.array_join(F.array_sort(F.collect_list(F.when(condition, F.col("term")))), "|")
-    per_text = per_term.groupBy("key", "size").agg(choice(F.col("level") < removal).alias("weak"), choice(F.col("level") >= removal).alias("strong"))
+    holders = stored(found.select(_words(F.col("text")).alias("words"), entities.alias("entities")), "holders")
+    terms = stored(revealing_terms(docs, holders, disclosure, support), "terms")
+    if terms.count() <= BROADCAST_TERMS:
+        terms = F.broadcast(terms)
+    words = docs.select(text.alias("text")).select(F.xxhash64("text").alias("key"), F.length("text").alias("size"), F.explode(F.array_distinct(_words(F.col("text")))).alias("word"))
+    # Sets take in the words of copies before they are sent, so a much-copied text weighs no more than others.
+    choice = lambda condition: F.array_join(F.array_sort(F.collect_set(F.when(condition, F.col("term")))), "|")
+    per_text = words.join(terms, F.col("word") == F.col("term")).groupBy("key", "size").agg(choice(F.col("level") < removal).alias("weak"), choice(F.col("level") >= removal).alias("strong"))
 
     # Copies of a text share its key, so its few words go to several tasks and each copy to one of them.
     per_text = per_text.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
