@@ -84,25 +84,36 @@ def personal_data(text: Column) -> Column:
     return F.concat(*spans)
 
 
+def _blanked(text: Column, spans: Column) -> Column:
+    """The text with spaces in place of its spans, so that all other words keep their places."""
+    ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))))
+    step = lambda done, s: F.struct(
+        F.concat(done["out"], F.substring(text, done["at"] + 1, F.greatest(F.lit(0), s["start"] - done["at"])),
+                 F.repeat(F.lit(" "), F.greatest(F.lit(0), s["end"] - F.greatest(done["at"], s["start"])))).alias("out"),
+        F.greatest(done["at"], s["end"]).alias("at"))
+    finish = lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text)))
+    return F.when(F.size(spans) > 0, F.aggregate(ordered, F.struct(F.lit("").alias("out"), F.lit(0).alias("at")), step, finish)).otherwise(text)
+
+
 def _words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text), NOT_WORD), "")
 
 
-def revealing_terms(docs: DataFrame, holders: DataFrame, disclosure: float, support: float) -> DataFrame:
+def revealing_terms(texts: DataFrame, holders: DataFrame, disclosure: float, support: float) -> DataFrame:
     """(term, level): terms whose mutual information with an entity reaches ``disclosure`` of the entity's own.
 
     ``level`` is the share reached, the highest one if a term reveals several entities.
 
-    ``docs`` has every ``text``; ``holders`` has ``words`` and ``entities`` of
-    those with personal data. All counts are of word occurrences over the whole
+    ``texts`` has the text ``rest`` of every document, without its personal
+    data; ``holders`` has ``words`` and ``entities`` of those with such data. All counts are of word occurrences over the whole
     corpus. A term needs ``support`` independent occurrences beside the entity.
     Occurrences with the same two neighbours come from copied text, so they
     count as one: support is the square of their number over the sum of squares
-    by neighbours. Words of the entity itself are no terms.
+    by neighbours. A name in an address is no term there, but it is one elsewhere.
     """
     beside = holders.select(F.explode("entities").alias("entity"), "words")
     around = F.arrays_zip(F.concat(F.array(F.lit("")), "words").alias("a"), F.col("words").alias("b"), F.slice("words", 2, F.size("words") + 1).alias("c"))
-    near = (beside.select("entity", F.explode(around).alias("w")).where("length(w.b) between 3 and 64 and not contains(entity, w.b)")
+    near = (beside.select("entity", F.explode(around).alias("w")).where("length(w.b) <= 64")
             .groupBy("entity", F.col("w.b").alias("term"), F.xxhash64("w.a", "w.c").alias("around")).agg(F.count("*").alias("n")))
     pairs = stored(near.groupBy("entity", "term").agg(F.sum("n").alias("together"), F.sum(F.col("n").cast("double") * F.col("n")).alias("squares"))
                    .where(F.col("together").cast("double") * F.col("together") >= support * F.col("squares")), "pairs")
@@ -110,7 +121,7 @@ def revealing_terms(docs: DataFrame, holders: DataFrame, disclosure: float, supp
     terms = pairs.select(F.col("term").alias("known")).distinct()
     if terms.count() <= BROADCAST_TERMS:
         terms = F.broadcast(terms)
-    counts = stored(docs.select(F.explode(_words(F.coalesce("text", F.lit("")))).alias("word")).join(terms, F.col("word") == F.col("known"), "left")
+    counts = stored(texts.select(F.explode(_words(F.col("rest"))).alias("word")).join(terms, F.col("word") == F.col("known"), "left")
                     .groupBy("known").agg(F.count("*").alias("anywhere")), "counts")
     total = float(counts.agg(F.sum("anywhere")).first()[0] or 1)
     sizes = beside.groupBy("entity").agg(F.sum(F.size("words")).cast("double").alias("beside"))
@@ -129,13 +140,13 @@ def find_private(docs: DataFrame, disclosure: float = 0.9, removal: float = 0.97
     Null and empty texts have no spans. Repeated rows each keep their row.
     """
     text = F.coalesce("text", F.lit(""))
-    found = docs.select(text.alias("text"), personal_data(text).alias("found")).where(F.size("found") > 0)
+    texts = docs.select(text.alias("text"), personal_data(text).alias("found")).select("text", "found", _blanked(F.col("text"), F.col("found")).alias("rest"))
     entities = F.array_distinct(F.transform("found", lambda s: F.lower(s["value"])))
-    holders = stored(found.select(_words(F.col("text")).alias("words"), entities.alias("entities")), "holders")
-    terms = stored(revealing_terms(docs, holders, disclosure, support), "terms")
+    holders = stored(texts.where(F.size("found") > 0).select(_words(F.col("rest")).alias("words"), entities.alias("entities")), "holders")
+    terms = stored(revealing_terms(texts, holders, disclosure, support), "terms")
     if terms.count() <= BROADCAST_TERMS:
         terms = F.broadcast(terms)
-    words = docs.select(text.alias("text")).select(F.xxhash64("text").alias("key"), F.length("text").alias("size"), F.explode(F.array_distinct(_words(F.col("text")))).alias("word"))
+    words = texts.select(F.xxhash64("text").alias("key"), F.length("text").alias("size"), F.explode(F.array_distinct(_words(F.col("rest")))).alias("word"))
     # Sets take in the words of copies before they are sent, so a much-copied text weighs no more than others.
     choice = lambda condition: F.array_join(F.array_sort(F.collect_set(F.when(condition, F.col("term")))), "|")
     per_text = words.join(terms, F.col("word") == F.col("term")).groupBy("key", "size").agg(choice(F.col("level") < removal).alias("weak"), choice(F.col("level") >= removal).alias("strong"))
@@ -144,11 +155,13 @@ def find_private(docs: DataFrame, disclosure: float = 0.9, removal: float = 0.97
     per_text = per_text.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
     rows = docs.select(F.struct("*").alias("doc"), text.alias("text"), F.pmod(F.monotonically_increasing_id(), F.lit(SPREAD)).cast("int").alias("own"))
     rows = rows.join(per_text, (F.xxhash64("text") == F.col("key")) & (F.length("text") == F.col("size")) & (F.col("own") == F.col("part")), "left")
+    rows = rows.select("doc", "text", "weak", "strong", personal_data(F.col("text")).alias("found"))
+    rest = _blanked(F.col("text"), F.col("found"))
     spans = []
     for kind, words in (("term", F.col("weak")), ("removed", F.col("strong"))):
         pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), words, F.lit(r")(?![\p{L}\p{N}])"))
-        spans.append(F.when(F.length(words) > 0, matches(F.col("text"), pattern, kind)).otherwise(F.array().cast(SPAN)))
-    return rows.select("doc", personal_data(F.col("text")).alias("found"), F.concat(*spans).alias("terms"))
+        spans.append(F.when(F.length(words) > 0, matches(rest, pattern, kind)).otherwise(F.array().cast(SPAN)))
+    return rows.select("doc", "found", F.concat(*spans).alias("terms"))
 
 
 def masked(text: Column, spans: Column) -> Column:
