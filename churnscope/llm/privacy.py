@@ -108,15 +108,14 @@ def revealing_terms(texts: DataFrame, holders: DataFrame, disclosure: float, sup
     data; ``holders`` has ``words`` and ``entities`` of those with such data. All counts are of word occurrences over the whole
     corpus. A term needs ``support`` independent occurrences beside the entity.
     Occurrences with the same two neighbours come from copied text, so they
-    count as one: support is the square of their number over the sum of squares
-    by neighbours. A name in an address is no term there, but it is one elsewhere.
+    count as one, however many there are. A name in an address is no term there, but it is one elsewhere.
     """
     beside = holders.select(F.explode("entities").alias("entity"), "words")
     around = F.arrays_zip(F.concat(F.array(F.lit("")), "words").alias("a"), F.col("words").alias("b"), F.slice("words", 2, F.size("words") + 1).alias("c"))
     near = (beside.select("entity", F.explode(around).alias("w")).where("length(w.b) <= 64")
             .groupBy("entity", F.col("w.b").alias("term"), F.xxhash64("w.a", "w.c").alias("around")).agg(F.count("*").alias("n")))
-    pairs = stored(near.groupBy("entity", "term").agg(F.sum("n").alias("together"), F.sum(F.col("n").cast("double") * F.col("n")).alias("squares"))
-                   .where(F.col("together").cast("double") * F.col("together") >= support * F.col("squares")), "pairs")
+    pairs = stored(near.groupBy("entity", "term").agg(F.sum("n").alias("together"), F.count("*").alias("contexts"))
+                   .where(F.col("contexts") >= support), "pairs")
 
     terms = pairs.select(F.col("term").alias("known")).distinct()
     if terms.count() <= BROADCAST_TERMS:
