@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -90,30 +91,46 @@ def features(text: Column, lexicon: frozenset[str]) -> Column:
     return array_to_vector(measure(text))
 
 
-def learn_lexicon(labelled: DataFrame, size: int = 400, least_odds: float = 3.0) -> frozenset[str]:
-    """Words and stems that occur far more often in toxic texts: log odds of ``least_odds`` or more, in 1 % of them at least."""
+def learn_lexicon(labelled: DataFrame, least_odds: float = 3.0, least_evidence: float = 24.0) -> frozenset[str]:
+    """Words and stems that occur far more often in toxic texts, each distinct text counted once.
 
-    def distinct(batches):
-        for batch in batches:
-            for start in range(0, len(batch), 200):
-                part = batch.slice(start, 200)
-                found = [(t, label) for text, label in zip(part.column(0).to_pylist(), part.column(1).to_pylist()) for t in terms(text)]
-                yield pa.record_batch([pa.array([t for t, _ in found], pa.string()), pa.array([x for _, x in found], pa.int64())], ["term", "toxic"])
+    Their log odds are ``least_odds`` or more, and the log-likelihood ratio of
+    their counts is ``least_evidence`` or more (chance gives 24 to one term in a million).
+    """
 
-    toxic, clean = labelled.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.coalesce(F.sum(1 - F.col("toxic")), F.lit(0))).first()
+    def count(batches):
+        for batch in batches:
+            seen = Counter()
+            labels = iter(batch.column(1).to_pylist())
+            for block in text_blocks(batch.column(0)):
+                for text in block:
+                    label = next(labels)
+                    seen.update((t, label) for t in terms(text))
+                yield pa.record_batch([pa.array([t for t, _ in seen], pa.string()), pa.array([x for _, x in seen], pa.int64()),
+                                       pa.array(seen.values(), pa.int64())], ["term", "toxic", "n"])
+                seen.clear()
+
+    texts = labelled.select("text", F.col("toxic").cast("long")).distinct()
+    sizes = {r["toxic"]: r["count"] for r in labelled.select(F.xxhash64("text"), F.col("toxic").cast("long")).distinct().groupBy("toxic").count().collect()}
+    toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
     if not toxic or not clean:
         return frozenset()
-    counts = (labelled.select("text", F.col("toxic").cast("long")).mapInArrow(distinct, "term string, toxic long")
-              .groupBy("term").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good")))
-    odds = F.log((F.col("bad") + 0.5) / (toxic + 1)) - F.log((F.col("good") + 0.5) / (clean + 1))
-    best = counts.where(F.col("bad") >= max(2, toxic / 100)).withColumn("odds", odds).where(F.col("odds") >= least_odds)
-    return frozenset(r["term"] for r in best.orderBy(F.desc("bad"), "term").limit(size).collect())
+    counts = (texts.mapInArrow(count, "term string, toxic long, n long")
+              .groupBy("term").agg(F.sum(F.col("n") * F.col("toxic")).alias("bad"), F.sum(F.col("n") * (1 - F.col("toxic"))).alias("good")))
+    bad, good = F.col("bad"), F.col("good")
+    odds = F.log((bad + 0.5) / (toxic + 1)) - F.log((good + 0.5) / (clean + 1))
+    weigh = lambda n: F.when(n > 0, n * F.log(n)).otherwise(0.0)
+    evidence = 2 * (weigh(bad) + weigh(good) + weigh(toxic - bad) + weigh(clean - good) + weigh(F.lit(toxic + clean))
+                    - weigh(bad + good) - weigh(toxic + clean - bad - good) - weigh(F.lit(toxic)) - weigh(F.lit(clean)))
+    return frozenset(r["term"] for r in counts.where((odds >= least_odds) & (evidence >= least_evidence)).select("term").collect())
 
 
 def fit_toxicity(labelled: DataFrame, most_rows: int = 8000) -> ToxicityModel:
-    """Learn from about ``most_rows`` labelled texts (``text``, ``toxic`` 0 or 1), chosen by a hash of the text.
+    """Learn from labelled texts (``text``, ``toxic`` 0 or 1).
 
-    Trees are fitted to three quarters of them and calibrated on the rest.
+    The lexicon comes from all of them. About ``most_rows``, chosen by a hash of
+    the text, serve for the rest: trees are fitted to three quarters of these
+    and calibrated on the others.
     Rows without a label teach nothing. If only one label occurs, every text
     scores that label's rate.
     """
@@ -121,7 +138,7 @@ def fit_toxicity(labelled: DataFrame, most_rows: int = 8000) -> ToxicityModel:
     total = rows.count()
     draw = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003
     sample = rows.where(draw < most_rows / max(total, 1)).cache()
-    lexicon = learn_lexicon(sample)
+    lexicon = learn_lexicon(rows)
     rate = sample.agg(F.avg("toxic")).first()[0] or 0.0
     if not 0 < rate < 1:
         sample.unpersist()
