@@ -138,20 +138,20 @@ def train(texts: list[tuple[str, str]], rounds: int = 20, rate: float = 0.3, dec
 
 
 def fit_language_model(labelled: DataFrame, per_language: int = 200, excerpt: int = 1500) -> LanguageModel:
-    """Train on a bounded sample of labelled rows (``text``, ``lang``): about ``per_language`` excerpts of each language.
+    """Train on a bounded sample of labelled rows (``text``, ``lang``): about ``per_language`` different texts of each language.
 
     An excerpt has at most ``excerpt`` characters from a place anywhere in its
     text. Rows and places are chosen by hashes of the texts, so a rerun trains
-    the same model. Rows with a null text or language teach nothing.
+    the same model; copies of a text count as one. Rows with a null text or language teach nothing.
     """
-    rows = labelled.where("text is not null and lang is not null").select("text", "lang")
-    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    rows = labelled.where("text is not null and lang is not null").select("text", "lang", F.xxhash64("text").alias("key"))
+    counts = {r["lang"]: r["count"] for r in rows.select("lang", "key").distinct().groupBy("lang").count().collect()}
     if not counts:
         return LanguageModel([], np.zeros((BUCKETS + 1, 0), np.float32), np.zeros((0, 0), np.float32))
     share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, per_language / n))])
-    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003 < share[F.col("lang")])
+    chosen = rows.where(F.pmod("key", F.lit(1_000_003)) / 1_000_003 < share[F.col("lang")])
     place = F.pmod(F.hash("text"), F.greatest(F.length("text") - excerpt, F.lit(0)) + 1) + 1
-    sample = chosen.select(F.substring(F.col("text"), place, F.lit(excerpt)).alias("text"), "lang").orderBy("lang", F.xxhash64("text")).collect()
+    sample = chosen.select(F.substring(F.col("text"), place, F.lit(excerpt)).alias("text"), "lang", "key").distinct().orderBy("lang", "key").collect()
     return train([(r["text"], r["lang"]) for r in sample])
 
 
