@@ -91,11 +91,11 @@ def features(text: Column, lexicon: frozenset[str]) -> Column:
     return array_to_vector(measure(text))
 
 
-def learn_lexicon(labelled: DataFrame, least_odds: float = 3.0, least_evidence: float = 24.0) -> frozenset[str]:
+def learn_lexicon(labelled: DataFrame, least_odds: float = 3.0, least_evidence: float = 10.83) -> frozenset[str]:
     """Words and stems that occur far more often in toxic texts, each distinct text counted once.
 
     Their log odds are ``least_odds`` or more, and the log-likelihood ratio of
-    their counts is ``least_evidence`` or more (chance gives 24 to one term in a million).
+    their counts is ``least_evidence`` or more (chance gives that to one term in a thousand).
     """
 
     def count(batches):
