@@ -279,16 +279,17 @@ def rescore_current_customers_job(spark: SparkSession, data_dir: str, params: di
     return values
 
 
-def dashboard_from_csv(spark: SparkSession, csv_path: str, margin: float = GROSS_MARGIN, params: dict | None = None) -> DataFrame:
+def dashboard_from_csv(spark: SparkSession, csv_path: str, margin: float = GROSS_MARGIN, params: dict | None = None, multi_line: bool = True) -> DataFrame:
     """Take a company's own CSV export through reports, features, training and scoring; returns the value table.
 
     Columns are found by their header names; an empty field is a missing value.
-    Everything the single jobs write is written for this export too.
+    Everything the single jobs write is written for this export too. Set
+    ``multi_line`` to false if no value holds a line break; large files are then read in parallel.
     """
     from churnscope.plans.reporting import build_feature_table_job, descriptive_reports_job
 
     data_dir = job_dir(spark, "csv_exports", csv_path)
-    exports.write_parquet(exports.read_export_csv(spark, csv_path, null_tokens=[""]), table_path(data_dir, SUBSCRIBERS))
+    exports.write_parquet(exports.read_export_csv(spark, csv_path, null_tokens=[""], multi_line=multi_line), table_path(data_dir, SUBSCRIBERS))
     descriptive_reports_job(spark, data_dir)
     build_feature_table_job(spark, data_dir)
     train_and_evaluate_job(spark, data_dir, params)

@@ -35,6 +35,18 @@ def test_line_breaks_survive_csv(spark, small_dir, tmp_path):
     assert sorted(map(str, back.collect())) == sorted(map(str, rows.select(*EXPORT_COLUMNS).collect()))
 
 
+def test_one_csv_file_is_shared_by_tasks_without_line_breaks(spark, small_dir, tmp_path):
+    rows = read_subscribers(spark, small_dir).select(*EXPORT_COLUMNS).limit(100)
+    exports.write_csv(rows.coalesce(1), f"{tmp_path}/csv")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2k")
+    try:
+        back = exports.read_export_csv(spark, f"{tmp_path}/csv", multi_line=False)
+        assert back.rdd.getNumPartitions() > 1 and back.count() == rows.count()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
 def test_feature_table_reads_in_a_new_session(spark, small_dir, tmp_path):
     customers = read_subscribers(spark, small_dir).dropDuplicates(["customerID"])
     levels = fit_levels(customers)
