@@ -31,12 +31,17 @@ from pyspark.sql import functions as F
 from churnscope.functions.columns import KEY, LABEL, round_half_even
 from churnscope.operators import features as feat
 from churnscope.operators.metrics import confusion_counts, roc_auc, with_prediction
-from churnscope.operators.sampling import nearest_neighbours, smote, stratified_folds, stratified_split
+from churnscope.operators.neighbours import nearest_neighbours, neighbours_within
+from churnscope.operators.sampling import smote, stratified_folds, stratified_split
+from churnscope.sources.tables import ensure_checkpoint_dir
 
 FOREST_DEFAULTS = dict(num_trees=300, max_depth=10, min_rows_per_leaf=5, seed=42, k_neighbours=5)
 # Training rows per partition: small enough to sort and bin in memory.
 ROWS_PER_PARTITION = 4_000
 PARALLEL_FITS = 5
+# Neighbours kept beyond those that a fit needs, as some lie outside its training part. Where a fifth
+# of the rows is left out, about one row in 100,000 lacks neighbours and is searched again.
+SPARE_NEIGHBOURS = 10
 
 
 def feature_rows(features: DataFrame) -> tuple[DataFrame, list[str]]:
@@ -97,11 +102,27 @@ def forest(n_features: int, num_trees: int, max_depth: int, min_rows_per_leaf: i
     return RandomForestClassifier(
         featuresCol=features_col, labelCol="label", numTrees=num_trees, maxDepth=max_depth,
         minInstancesPerNode=min_rows_per_leaf, featureSubsetStrategy=subset, seed=seed,
-        impurity="gini", bootstrap=True, maxMemoryInMB=2048)
+        impurity="gini", bootstrap=True, maxMemoryInMB=2048,
+        # Rows remember the node they have reached; otherwise all trees travel with every task.
+        cacheNodeIds=True, checkpointInterval=-1)
 
 
-def oversampled(train: DataFrame, names: list[str], k: int, seed: int) -> DataFrame:
-    """Training rows plus SMOTE rows that balance the classes, as (label, features vector)."""
+def shared_neighbours(rows: DataFrame, names: list[str], k: int) -> DataFrame:
+    """One neighbour search over all minority rows, for any number of fits on parts of ``rows``.
+
+    Fewer than k + 1 minority rows give an error, as they do in a single fit.
+    """
+    minority = rows.where(F.col("label") == 1).select(KEY, *names)
+    found = nearest_neighbours(minority, names, KEY, max(k, min(k + SPARE_NEIGHBOURS, minority.count() - 1)))
+    ensure_checkpoint_dir(rows.sparkSession)
+    return found.checkpoint()
+
+
+def oversampled(train: DataFrame, names: list[str], k: int, seed: int, neighbours: DataFrame | None = None) -> DataFrame:
+    """Training rows plus SMOTE rows that balance the classes, as (label, features vector).
+
+    ``neighbours`` from :func:`shared_neighbours` over a wider table saves the search; the rows are the same.
+    """
     counts = {r["label"]: r["n"] for r in train.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
     n_pos, n_neg = counts.get(1, 0), counts.get(0, 0)
     originals = train.select("label", F.array(*[F.col(c) for c in names]).alias("_x"), F.col(KEY).alias("_id"))
@@ -109,8 +130,8 @@ def oversampled(train: DataFrame, names: list[str], k: int, seed: int) -> DataFr
         rows = originals
     else:
         minority = train.where(F.col("label") == 1).select(KEY, *names)
-        nbrs = nearest_neighbours(minority, names, KEY, k, seed)
-        synth = smote(minority, nbrs, names, n_neg - n_pos, KEY, k, seed)
+        near = nearest_neighbours(minority, names, KEY, k) if neighbours is None else neighbours_within(neighbours, minority, names, KEY, k)
+        synth = smote(minority, near, names, n_neg - n_pos, KEY, k, seed)
         rows = originals.unionByName(synth.select(
             F.lit(1).alias("label"), F.col("features").alias("_x"),
             F.concat(F.lit("~synthetic-"), F.col("synthetic_id").cast("string")).alias("_id")))
@@ -121,10 +142,10 @@ def oversampled(train: DataFrame, names: list[str], k: int, seed: int) -> DataFr
 
 
 def fit_forest(train: DataFrame, names: list[str], num_trees: int = 300, max_depth: int = 10,
-               min_rows_per_leaf: int = 5, seed: int = 42, k_neighbours: int = 5):
+               min_rows_per_leaf: int = 5, seed: int = 42, k_neighbours: int = 5, neighbours: DataFrame | None = None):
     """Oversample the given training rows, then fit the forest on them only."""
     # The forest reads its input several times (split finding, binning): materialise it once.
-    data = oversampled(model_input(train, names), names, k_neighbours, seed).persist()
+    data = oversampled(model_input(train, names), names, k_neighbours, seed, neighbours).persist()
     try:
         data.count()
         return forest(len(names), num_trees, max_depth, min_rows_per_leaf, seed).fit(data)
@@ -203,35 +224,38 @@ def in_session(spark, work: Callable) -> Callable:
 
 
 def fold_aucs(rows: DataFrame, names: list[str], learners: dict[str, Estimator], n_folds: int = 5, seed: int = 42,
-              k_neighbours: int = 5) -> dict[str, list[float | None]]:
+              k_neighbours: int = 5, neighbours: DataFrame | None = None) -> dict[str, list[float | None]]:
     """Exact ROC-AUC of every learner on every fold (null if the fold lacks a class).
 
     Each learner is fitted on the other folds, which are oversampled by
     themselves, once for all learners, and scores the fold's original rows.
+    All folds share one neighbour search, given or made here.
     """
     spark = rows.sparkSession
+    ensure_checkpoint_dir(spark)
     folded = stratified_folds(rows, "label", KEY, n_folds, seed).persist()
     folded.count()
+    if neighbours is None:
+        neighbours = shared_neighbours(model_input(folded, names), names, k_neighbours)
 
     def fit_fold(fold: int) -> DataFrame:
         train = model_input(folded.where(F.col("fold") != fold).drop("fold"), names)
-        data = oversampled(train, names, k_neighbours, seed).persist()
+        data = oversampled(train, names, k_neighbours, seed, neighbours).persist()
         held_out = folded.where(F.col("fold") == fold)
         try:
             data.count()
-            scored = [score(learner.copy().fit(data), held_out, names).withColumn("learner", F.lit(name)) for name, learner in learners.items()]
+            scored = [score(learner.copy().fit(data), held_out, names).select(F.lit(name).alias("learner"), "fold", "label", F.col("churn_probability").alias("p"))
+                      for name, learner in learners.items()]
+            # A written table: otherwise the fitted trees would travel with every task that reads the scores.
+            return reduce(DataFrame.unionByName, [s.checkpoint() for s in scored])
         finally:
             data.unpersist()
-        return reduce(DataFrame.unionByName, scored).select("learner", "fold", "label", F.col("churn_probability").alias("p"))
 
     # The fits are independent, and one alone leaves most of the cluster idle between its many short jobs.
     with ThreadPool(min(n_folds, PARALLEL_FITS)) as pool:
-        scored = reduce(DataFrame.unionByName, pool.map(in_session(spark, fit_fold), range(n_folds))).persist()
-    try:
-        found = {(r["learner"], r["fold"]): r["roc_auc"] for r in roc_auc(scored, "label", "p", ["learner", "fold"]).collect()}
-    finally:
-        scored.unpersist()
-        folded.unpersist()
+        scored = reduce(DataFrame.unionByName, pool.map(in_session(spark, fit_fold), range(n_folds)))
+    found = {(r["learner"], r["fold"]): r["roc_auc"] for r in roc_auc(scored, "label", "p", ["learner", "fold"]).collect()}
+    folded.unpersist()
     return {name: [found.get((name, fold)) for fold in range(n_folds)] for name in learners}
 
 
@@ -242,7 +266,7 @@ def summary(scores: list[float | None]) -> tuple[list[float | None], float | Non
     return [rounded(x) for x in values], rounded(values.mean()), rounded(values.std())
 
 
-def cross_validate(rows: DataFrame, names: list[str], n_folds: int = 5, **params) -> DataFrame:
+def cross_validate(rows: DataFrame, names: list[str], n_folds: int = 5, neighbours: DataFrame | None = None, **params) -> DataFrame:
     """Fold AUCs of forests fit on the other folds (oversampled there only).
 
     One row: n_folds, fold_scores, mean_roc_auc, std_roc_auc (population),
@@ -250,7 +274,7 @@ def cross_validate(rows: DataFrame, names: list[str], n_folds: int = 5, **params
     """
     chosen = {**FOREST_DEFAULTS, **params}
     k_neighbours = chosen.pop("k_neighbours")
-    scores = fold_aucs(rows, names, {"forest": forest(len(names), **chosen)}, n_folds, chosen["seed"], k_neighbours)
+    scores = fold_aucs(rows, names, {"forest": forest(len(names), **chosen)}, n_folds, chosen["seed"], k_neighbours, neighbours)
     return rows.sparkSession.createDataFrame(
         [(n_folds, *summary(scores["forest"]))],
         "n_folds int, fold_scores array<double>, mean_roc_auc double, std_roc_auc double")
@@ -261,8 +285,9 @@ def holdout(rows: DataFrame, names: list[str], test_share: float = 0.2, **params
     seed = params.get("seed", 42)
     split = stratified_split(rows, "label", KEY, test_share, seed).persist()
     model = fit_forest(split.where(~F.col("is_test")).drop("is_test"), names, **params)
-    # Several metrics read these rows; scoring them each time would cost as much again.
-    test_scored = score(model, split.where(F.col("is_test")), names).persist()
+    # Several metrics read these rows; the fitted trees would travel with each of their tasks.
+    ensure_checkpoint_dir(rows.sparkSession)
+    test_scored = score(model, split.where(F.col("is_test")), names).select(KEY, "label", "churn_probability", "prediction").checkpoint()
     return model, split, test_scored
 
 

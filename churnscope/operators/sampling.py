@@ -1,4 +1,4 @@
-"""Stratified splits and folds, minority neighbour search and SMOTE oversampling.
+"""Stratified splits and folds, and SMOTE oversampling.
 
 Randomness comes from MD5 of ``seed:purpose:key``, so every draw depends only
 on the seed and the customer key, never on partitioning, row order or task
@@ -9,30 +9,14 @@ window. Instead each row also gets a range from the first four hex digits of
 its hash: rows are ordered inside their (class, range) task, and a small table
 of per-range counts adds the rows of all lower ranges. The result is the same
 global rank.
-
-Neighbour search is exact without comparing all pairs. Every row is projected
-on one unit direction; the projection difference of two rows never exceeds
-their distance. Pass one takes candidates from the row's own and adjacent
-projection cells, which bounds its fifth-nearest distance from above. Pass two
-compares the row only with rows whose projection lies within that bound,
-which is guaranteed to contain the true neighbours. Each pass groups rows by
-projection cell and computes the distances of a cell's rows to its candidate
-rows as one NumPy block (``applyInPandas``), so rows cross the shuffle a few
-times each rather than once per pair.
 """
 
 from __future__ import annotations
 
-import math
-import random
-import sys
-
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnscope.functions.columns import KEY
-from churnscope.sources.tables import ensure_checkpoint_dir
 
 HASH_RANGE_DIGITS = 4
 
@@ -84,266 +68,6 @@ def stratified_folds(df: DataFrame, label: str = "label", key: str = KEY,
         .drop("_rank", "_stratum_size")
 
 
-def _direction(stats, dims: int, seed: int, index: int) -> list[float]:
-    """A unit direction: the spread of each feature, tilted by a seeded sign pattern.
-
-    Weighting by spread lines the projection up with the features that
-    dominate Euclidean distance.
-    """
-    rnd = random.Random(seed * 1000 + index)
-    w = [(float(stats[f"s{i}"] or 0.0)) * (1.0 if index == 0 else rnd.uniform(0.2, 1.0) * rnd.choice([-1, 1]))
-         for i in range(dims)]
-    norm = math.sqrt(sum(x * x for x in w))
-    if norm == 0.0:
-        w, norm = [1.0] * dims, math.sqrt(dims)
-    return [x / norm for x in w]
-
-
-def _cells(rows: DataFrame, proj: str, n_cells: int) -> list[float]:
-    """Cell boundaries at approximate quantiles of the projection (a bounded list)."""
-    qs = [i / n_cells for i in range(1, n_cells)]
-    bounds = rows.agg(F.percentile_approx(proj, qs, 10_000).alias("b")).first()["b"] if qs else []
-    inner = sorted({float(b) for b in bounds or [] if b is not None and math.isfinite(b)})
-    # Bucketizer needs three splits at least; the largest double keeps every finite value in cell 0.
-    return [-math.inf, *(inner or [sys.float_info.max]), math.inf]
-
-
-def _bucketize(df: DataFrame, splits: list[float], src: str, dst: str) -> DataFrame:
-    return Bucketizer(splits=splits, inputCol=src, outputCol=dst).transform(df) \
-        .withColumn(dst, F.col(dst).cast("int"))
-
-
-def _project(w: list[float], name: str) -> F.Column:
-    weights = F.array(*[F.lit(float(x)) for x in w])
-    return F.aggregate(F.zip_with(F.col("_x"), weights, lambda x, y: x * y), F.lit(0.0),
-                       lambda acc, v: acc + v).alias(name)
-
-
-NEIGHBOUR_SCHEMA = "{key} string, rank int, neighbour_{key} string, distance double"
-CELL_GROUP = 8
-_BLOCK_VALUES = 4_000_000
-
-
-def _block_kernel(key: str, k: int):
-    """Top-k by exact distance for the query rows of one cell block, among its candidate rows.
-
-    Rows with ``_role`` 0 are queries, 1 candidates. A query never pairs with
-    its own key, and with ``_slack`` set only candidates whose projection is
-    within it count. Distances are computed in chunks of queries so memory
-    stays bounded however crowded a block is.
-    """
-    import numpy as np
-    import pandas as pd
-
-    def frame(out: dict) -> pd.DataFrame:
-        return pd.DataFrame({
-            key: pd.Series(out[key], dtype=object),
-            "rank": pd.Series(out["rank"], dtype="int32"),
-            f"neighbour_{key}": pd.Series(out[f"neighbour_{key}"], dtype=object),
-            "distance": pd.Series(out["distance"], dtype="float64"),
-        })
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        parts = []
-        role = pdf["_role"].to_numpy()
-        q, c = pdf[role == 0], pdf[role == 1]
-        out = {key: [], "rank": [], f"neighbour_{key}": [], "distance": []}
-        if q.empty or c.empty:
-            return frame(out)
-        cx = np.stack(c["_x"].to_numpy()).astype(np.float64)
-        ckeys = c[key].to_numpy().astype(object)
-        cproj = c["_proj"].to_numpy(dtype=np.float64)
-        qx = np.stack(q["_x"].to_numpy()).astype(np.float64)
-        qkeys = q[key].to_numpy().astype(object)
-        qproj = q["_proj"].to_numpy(dtype=np.float64)
-        qslack = q["_slack"].astype("float64").fillna(np.inf).to_numpy()
-        key_rank = np.empty(len(ckeys), dtype=np.int64)
-        key_rank[np.argsort(ckeys, kind="stable")] = np.arange(len(ckeys))
-        take = min(k, len(ckeys))
-        step = max(1, _BLOCK_VALUES // max(1, cx.shape[0] * cx.shape[1]))
-        for start in range(0, len(qx), step):
-            stop = min(start + step, len(qx))
-            # Squared differences added in feature order, as a sequential sum would.
-            d2 = np.zeros((stop - start, cx.shape[0]))
-            for j in range(cx.shape[1]):
-                dj = qx[start:stop, j][:, None] - cx[:, j][None, :]
-                d2 = d2 + dj * dj
-            ok = (ckeys[None, :] != qkeys[start:stop, None]) & \
-                (np.abs(cproj[None, :] - qproj[start:stop, None]) <= qslack[start:stop, None])
-            d2 = np.where(ok, d2, np.inf)
-            ranks = np.broadcast_to(key_rank, d2.shape)
-            # Per row: by distance, then by key; excluded candidates sort last.
-            order = np.lexsort((ranks, d2), axis=1)[:, :take]
-            best = np.take_along_axis(d2, order, axis=1)
-            rows_i, cols_j = np.nonzero(np.isfinite(best))
-            out[key] = qkeys[start + rows_i]
-            out["rank"] = cols_j + 1
-            out[f"neighbour_{key}"] = ckeys[order[rows_i, cols_j]]
-            out["distance"] = np.sqrt(best[rows_i, cols_j])
-            parts.append(frame(out))
-            out = {key: [], "rank": [], f"neighbour_{key}": [], "distance": []}
-        return pd.concat(parts, ignore_index=True) if parts else frame(out)
-
-    return run
-
-
-def _blocks(queries: DataFrame, candidates: DataFrame, key: str, k: int) -> DataFrame:
-    """Group queries and candidates by block id and run the exact kernel per block."""
-    cols = ["_blk", "_role", key, "_x", "_proj", "_slack"]
-    both = queries.select(*cols).unionByName(candidates.select(*cols))
-    schema = NEIGHBOUR_SCHEMA.format(key=key)
-    return both.groupBy("_blk").applyInPandas(_block_kernel(key, k), schema)
-
-
-def _adjacent_cells(pts: DataFrame, key: str, k: int, last: int) -> DataFrame:
-    """Top-k among the rows of a row's own and adjacent projection cells."""
-    queries = pts.select(F.col("_cell").alias("_blk"), F.lit(0).alias("_role"), key, "_x", "_proj",
-                         F.lit(None).cast("double").alias("_slack"))
-    near = F.sequence(F.greatest(F.col("_cell") - 1, F.lit(0)), F.least(F.col("_cell") + 1, F.lit(last)))
-    candidates = pts.select(F.explode(near).alias("_blk"), F.lit(1).alias("_role"), key, "_x", "_proj",
-                            F.lit(None).cast("double").alias("_slack"))
-    return _blocks(queries, candidates, key, k)
-
-
-def _prepare(pts: DataFrame, key: str, dims: int, seed: int, index: int, cell_size: int):
-    """Project points (key, _x) on a seeded direction and cut the projection into quantile cells."""
-    stats = pts.agg(F.count(F.lit(1)).alias("_m"),
-                    *[F.stddev_pop(F.col("_x")[i]).alias(f"s{i}") for i in range(dims)]).first()
-    m = stats["_m"]
-    w = _direction(stats, dims, seed, index)
-    projected = pts.select(key, "_x", _project(w, "_proj"))
-    splits = _cells(projected, "_proj", max(1, min(20_000, math.ceil(m / cell_size))))
-    return m, _bucketize(projected, splits, "_proj", "_cell"), splits
-
-
-def _points(rows: DataFrame, key: str, cols: list[str]) -> DataFrame:
-    return rows.select(key, F.array(*[F.col(c).cast("double") for c in cols]).alias("_x"))
-
-
-def _vector_neighbours(pts: DataFrame, key: str, dims: int, k: int, seed: int, cell_size: int) -> DataFrame:
-    """Exact k nearest other points of distinct vectors (two passes over projection cells)."""
-    m, pts, splits = _prepare(pts, key, dims, seed, 0, cell_size)
-    last = len(splits) - 2
-    first = _adjacent_cells(pts, key, k, last)
-    bound = first.groupBy(key).agg(F.max("distance").alias("_r0"), F.count(F.lit(1)).alias("_n"))
-    radius = F.when(F.col("_n") >= k, F.col("_r0") * F.lit(1.0 + 1e-9) + F.lit(1e-9))
-    wide = pts.join(bound, key, "left").withColumn("_slack", radius)
-    wide = wide.withColumn("_pl", F.when(F.col("_slack").isNull(), F.lit(-math.inf))
-                           .otherwise(F.col("_proj") - F.col("_slack"))) \
-        .withColumn("_ph", F.when(F.col("_slack").isNull(), F.lit(math.inf))
-                    .otherwise(F.col("_proj") + F.col("_slack")))
-    wide = _bucketize(_bucketize(wide, splits, "_pl", "_lo"), splits, "_ph", "_hi")
-    # Queries and candidate ranges both read pass one: cut the lineage once in the shared folder.
-    ensure_checkpoint_dir(wide.sparkSession)
-    wide = wide.checkpoint()
-    # One block per (query cell, group of CELL_GROUP candidate cells): every kernel call holds a
-    # bounded number of rows, and the number of calls stays small.
-    width = last // CELL_GROUP + 1
-    g = F.lit(CELL_GROUP)
-    queries = wide.select(F.explode(F.sequence(F.floor(F.col("_lo") / g).cast("int"),
-                                               F.floor(F.col("_hi") / g).cast("int"))).alias("_cg"),
-                          "_cell", key, "_x", "_proj", "_slack") \
-        .select((F.col("_cell").cast("long") * width + F.col("_cg")).alias("_blk"), F.lit(0).alias("_role"),
-                key, "_x", "_proj", "_slack")
-    needs = wide.groupBy("_cell").agg(F.min("_lo").alias("_lo"), F.max("_hi").alias("_hi")) \
-        .select(F.col("_cell").alias("_qc"), F.explode(F.sequence("_lo", "_hi")).alias("_cell"))
-    candidates = pts.join(needs, "_cell").select(
-        (F.col("_qc").cast("long") * width + F.floor(F.col("_cell") / g).cast("long")).alias("_blk"),
-        F.lit(1).alias("_role"), key, "_x", "_proj", F.lit(None).cast("double").alias("_slack"))
-    partial = _blocks(queries, candidates, key, k)
-    nb = f"neighbour_{key}"
-    w = Window.partitionBy(key).orderBy("distance", nb)
-    return partial.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k) \
-        .select(key, "rank", nb, "distance")
-
-
-def nearest_neighbours(rows: DataFrame, cols: list[str], key: str = KEY, k: int = 5,
-                       seed: int = 42, cell_size: int = 256) -> DataFrame:
-    """Exact k nearest other rows by Euclidean distance; ties go to the smaller key.
-
-    Identical feature vectors are collapsed first: each distinct vector keeps
-    its row count and its k+1 smallest keys (a group-limited window, so a
-    vector shared by a third of all rows is cut down before the shuffle).
-    Neighbours are searched among distinct vectors, then expanded back to
-    keys: a row's candidates are the other keys of its own vector (distance 0)
-    and the first k keys of its k nearest other vectors.
-
-    A row with a missing feature has no defined distance to any row: its
-    distances are null and rank after every defined one, ties by key. Returns
-    key, rank 1..k, neighbour key and distance.
-    """
-    pts = _points(rows, key, cols)
-    m = pts.count()
-    if m < k + 1:
-        raise ValueError(f"need at least {k + 1} rows for {k} neighbours, got {m}")
-    complete_flag = F.forall("_x", lambda v: v.isNotNull() & ~F.isnan(v))
-    flagged = pts.withColumn("_complete", complete_flag)
-    complete = flagged.where("_complete").select(key, "_x")
-    found = _complete_neighbours(complete, key, len(cols), k, seed, cell_size)
-    return _ranked_with_undefined(found, flagged, key, k)
-
-
-def _ranked_with_undefined(found: DataFrame, flagged: DataFrame, key: str, k: int) -> DataFrame:
-    """Add the undefined distances of rows with missing features behind the defined ones and keep ranks 1 to k."""
-    nb = f"neighbour_{key}"
-    # Undefined distances: the k+1 smallest keys are enough candidates (at most 2k+2 keys reach the Spark driver).
-    first_all = [r[0] for r in flagged.select(key).orderBy(key).limit(k + 1).collect()]
-    first_incomplete = [r[0] for r in flagged.where(~F.col("_complete")).select(key)
-                        .orderBy(key).limit(k + 1).collect()]
-    if first_all and len(first_incomplete) > 0:
-        fill = F.when(F.col("_complete"), F.array(*[F.lit(x) for x in first_incomplete])) \
-            .otherwise(F.array(*[F.lit(x) for x in first_all]))
-        undefined = flagged.select(key, F.explode(fill).alias(nb)).where(F.col(nb) != F.col(key)) \
-            .select(key, nb, F.lit(None).cast("double").alias("distance"))
-        found = found.select(key, nb, "distance").unionByName(undefined)
-    w = Window.partitionBy(key).orderBy(F.col("distance").asc_nulls_last(), nb)
-    return found.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k) \
-        .select(key, "rank", nb, "distance")
-
-
-def _complete_neighbours(pts: DataFrame, key: str, dims: int, k: int, seed: int, cell_size: int) -> DataFrame:
-    """Candidate neighbours (key, neighbour, distance) among rows whose features are all present."""
-    nb = f"neighbour_{key}"
-    vid = pts.groupBy("_x").agg(F.min(key).alias("_vid"))
-    members = pts.join(vid, "_x").select(key, "_vid", "_x")
-    first_keys = members.withColumn(
-        "_kr", F.row_number().over(Window.partitionBy("_vid").orderBy(key))).where(F.col("_kr") <= k + 1) \
-        .select("_vid", F.col(key).alias("_nk"))
-    vectors = vid.select(F.col("_vid").alias(key), "_x")
-    n_vectors = vectors.count()
-    own = members.select(key, "_vid").join(first_keys, "_vid").where(F.col("_nk") != F.col(key)) \
-        .select(key, F.col("_nk").alias(nb), F.lit(0.0).alias("distance"))
-    if n_vectors <= 1:
-        return own
-    near = _vector_neighbours(vectors, key, dims, min(k, n_vectors - 1), seed, cell_size) \
-        .select(F.col(key).alias("_vid"), F.col(nb).alias("_wid"), "distance")
-    others = members.select(key, "_vid").join(near, "_vid") \
-        .join(first_keys.withColumnRenamed("_vid", "_wid"), "_wid") \
-        .select(key, F.col("_nk").alias(nb), "distance")
-    return own.unionByName(others)
-
-
-def approx_neighbours(rows: DataFrame, cols: list[str], key: str = KEY, k: int = 5,
-                      seed: int = 42, projections: int = 3, cell_size: int = 64) -> DataFrame:
-    """Approximate k nearest neighbours from several projections' adjacent cells.
-
-    Candidates come from a bounded neighbourhood per projection; every
-    reported distance is exact and ranked as in :func:`nearest_neighbours`.
-    """
-    flagged = _points(rows, key, cols).withColumn("_complete", F.forall("_x", lambda v: v.isNotNull() & ~F.isnan(v)))
-    count = flagged.count()
-    if count < k + 1:
-        raise ValueError(f"need at least {k + 1} rows for {k} neighbours, got {count}")
-    points = flagged.where("_complete").select(key, "_x")
-    found = None
-    for i in range(projections):
-        _, pts, splits = _prepare(points, key, len(cols), seed, i, cell_size)
-        part = _adjacent_cells(pts, key, k, len(splits) - 2)
-        found = part if found is None else found.unionByName(part)
-    nb = f"neighbour_{key}"
-    return _ranked_with_undefined(found.groupBy(key, nb).agg(F.min("distance").alias("distance")), flagged, key, k)
-
-
 def smote(minority: DataFrame, neighbours: DataFrame, cols: list[str], n_new: int,
           key: str = KEY, k: int = 5, seed: int = 42) -> DataFrame:
     """``n_new`` synthetic rows interpolated between minority rows and their neighbours.

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from churnscope.functions.columns import GROSS_MARGIN, KEY, risk_tier, round_half_even
 from churnscope.operators import model as forest_model
+from churnscope.operators import neighbours as near
 from churnscope.operators import sampling
 from churnscope.operators.model import FOREST_DEFAULTS
 from churnscope.operators.value import VALUE_COLUMNS, value_rows
@@ -49,19 +50,19 @@ def _minority(rows: DataFrame, names: list[str]) -> DataFrame:
 
 def minority_neighbours_job(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     _, _, rows, names = _rows(spark, data_dir)
-    return sampling.nearest_neighbours(_minority(rows, names), names, KEY, k)
+    return near.nearest_neighbours(_minority(rows, names), names, KEY, k)
 
 
-def minority_neighbours_approx_job(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 42) -> DataFrame:
+def minority_neighbours_approx_job(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     _, _, rows, names = _rows(spark, data_dir)
-    return sampling.approx_neighbours(_minority(rows, names), names, KEY, k, seed)
+    return near.approx_neighbours(_minority(rows, names), names, KEY, k)
 
 
 def smote_rows_job(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 42) -> DataFrame:
     _, _, rows, names = _rows(spark, data_dir)
     counts = {r["label"]: r["n"] for r in rows.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
     minority = _minority(rows, names)
-    nbrs = sampling.nearest_neighbours(minority, names, KEY, k, seed)
+    nbrs = near.nearest_neighbours(minority, names, KEY, k)
     return sampling.smote(minority, nbrs, names, counts.get(0, 0) - counts.get(1, 0), KEY, k, seed)
 
 
@@ -74,6 +75,7 @@ def fold_training_sets_job(spark: SparkSession, data_dir: str, n_folds: int = 5,
     """
     _, _, rows, names = _rows(spark, data_dir)
     folded = sampling.stratified_folds(rows, "label", KEY, n_folds, seed).persist()
+    shared = forest_model.shared_neighbours(rows, names, k)
     out = None
     for f in range(n_folds):
         train = folded.where(F.col("fold") != f).drop("fold")
@@ -82,7 +84,7 @@ def fold_training_sets_job(spark: SparkSession, data_dir: str, n_folds: int = 5,
                                  F.lit(False).alias("is_synthetic"), "label",
                                  F.array(*[F.col(c) for c in names]).alias("features"))
         minority = _minority(train, names)
-        nbrs = sampling.nearest_neighbours(minority, names, KEY, k, seed)
+        nbrs = near.neighbours_within(shared, minority, names, KEY, k)
         synth = sampling.smote(minority, nbrs, names, counts.get(0, 0) - counts.get(1, 0), KEY, k, seed)
         synth = synth.select(F.lit(f).alias("fold"),
                              F.concat(F.lit(f"~synthetic-{f}-"), F.col("synthetic_id").cast("string")).alias("row_id"),
@@ -190,10 +192,11 @@ def train_and_evaluate_job(spark: SparkSession, data_dir: str, params: dict | No
     features, levels, rows, names = _rows(spark, data_dir)
     excluded = forest_model.excluded_count(features).first()["excluded_rows"]
     profile = rows.agg(F.count(F.lit(1)).alias("n"), F.avg(F.col("label").cast("double")).alias("s")).first()
-    validate = forest_model.in_session(spark, lambda: forest_model.cross_validate(rows, names, 5, **params).first().asDict())
+    shared = forest_model.shared_neighbours(forest_model.model_input(rows, names), names, params["k_neighbours"])
+    validate = forest_model.in_session(spark, lambda: forest_model.cross_validate(rows, names, 5, neighbours=shared, **params).first().asDict())
     with ThreadPool(1) as pool:
         validation = pool.apply_async(validate)
-        model, split, test_scored = forest_model.holdout(rows, names, 0.2, **params)
+        model, split, test_scored = forest_model.holdout(rows, names, 0.2, neighbours=shared, **params)
         cv = validation.get()
     hold = forest_model.holdout_metrics(test_scored).first().asDict()
     imp = spark.createDataFrame(forest_model.importances(model, names), "feature string, importance double")

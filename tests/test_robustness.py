@@ -6,7 +6,7 @@ import sys
 from pyspark.sql import functions as F
 
 from churnscope.functions.columns import EXPORT_COLUMNS, clean_number, is_unparseable
-from churnscope.operators import metrics, sampling
+from churnscope.operators import metrics, neighbours
 from churnscope.operators.features import feature_table, fit_levels
 from churnscope.plans.changefeed import merge_feed
 from churnscope.sources import exports
@@ -67,5 +67,5 @@ def test_roc_auc_of_empty_and_huge_classes(spark):
 
 def test_rows_with_missing_features_have_approximate_neighbours(spark):
     rows = spark.createDataFrame([(f"k{i:02}", float(i), None if i % 7 == 0 else 1.0) for i in range(30)], "customerID string, a double, b double")
-    found = sampling.approx_neighbours(rows, ["a", "b"], k=3).groupBy("customerID").count().collect()
+    found = neighbours.approx_neighbours(rows, ["a", "b"], k=3).groupBy("customerID").count().collect()
     assert len(found) == 30 and {r["count"] for r in found} == {3}

@@ -4,6 +4,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from churnscope.operators import neighbours as N
 from churnscope.operators import sampling as S
 
 
@@ -55,7 +56,7 @@ def _brute(rows, k):
 
 def test_exact_neighbours_match_brute_force(spark):
     df, rows, cols = _points(spark, 300, 4, 5, dupes=3)
-    got = S.nearest_neighbours(df, cols, "customerID", 5, cell_size=16).collect()
+    got = N.nearest_neighbours(df, cols, "customerID", 5, leaf_size=16).collect()
     exp = _brute(rows, 5)
     by = {}
     for r in got:
@@ -68,7 +69,7 @@ def test_exact_neighbours_match_brute_force(spark):
 
 def test_approx_neighbours_recall(spark):
     df, rows, cols = _points(spark, 400, 3, 9)
-    got = S.approx_neighbours(df, cols, "customerID", 5, cell_size=16).collect()
+    got = N.approx_neighbours(df, cols, "customerID", 5, leaf_size=16).collect()
     exp = _brute(rows, 5)
     pairs = {(r["customerID"], r["neighbour_customerID"]) for r in got}
     truth = {(k, n) for k, v in exp.items() for n, _ in v}
@@ -79,7 +80,7 @@ def test_approx_neighbours_recall(spark):
 def test_smote_on_a_line(spark):
     minority = spark.createDataFrame([(f"m{i}", float(i), 2.0 * i) for i in range(6)],
                                      "customerID string, x double, y double")
-    nbrs = S.nearest_neighbours(minority, ["x", "y"], "customerID", 5)
+    nbrs = N.nearest_neighbours(minority, ["x", "y"], "customerID", 5)
     new = S.smote(minority, nbrs, ["x", "y"], 8, "customerID", 5, 42).collect()
     assert len(new) == 8 and sorted(r["synthetic_id"] for r in new) == list(range(8))
     for r in new:
@@ -93,12 +94,12 @@ def test_smote_on_a_line(spark):
 def test_too_few_minority_rows(spark):
     minority = spark.createDataFrame([(f"m{i}", float(i)) for i in range(5)], "customerID string, x double")
     with pytest.raises(ValueError):
-        S.nearest_neighbours(minority, ["x"], "customerID", 5)
+        N.nearest_neighbours(minority, ["x"], "customerID", 5)
 
 
 def test_exact_neighbours_with_many_identical_rows(spark):
     df, rows, cols = _points(spark, 60, 3, 11, dupes=150)
-    got = S.nearest_neighbours(df, cols, "customerID", 5, cell_size=8).collect()
+    got = N.nearest_neighbours(df, cols, "customerID", 5, leaf_size=8).collect()
     exp = _brute(rows, 5)
     by = {}
     for r in got:
@@ -113,7 +114,7 @@ def test_exact_neighbours_with_many_identical_rows(spark):
 def test_exact_neighbours_all_identical(spark):
     df = spark.createDataFrame([(f"k{i}", 1.0, 2.0) for i in range(8)], "customerID string, a double, b double")
     got = sorted((r["customerID"], r["rank"], r["neighbour_customerID"], r["distance"])
-                 for r in S.nearest_neighbours(df, ["a", "b"], "customerID", 5).collect())
+                 for r in N.nearest_neighbours(df, ["a", "b"], "customerID", 5).collect())
     assert len(got) == 40 and all(d == 0.0 for *_, d in got)
     assert [n for c, _, n, _ in got if c == "k0"] == ["k1", "k2", "k3", "k4", "k5"]
     assert [n for c, _, n, _ in got if c == "k3"] == ["k0", "k1", "k2", "k4", "k5"]
@@ -123,7 +124,7 @@ def test_missing_features_rank_last(spark):
     rows = [(f"k{i}", float(i), float(i % 2)) for i in range(5)] + [("m1", None, 1.0), ("m0", 3.0, None)]
     df = spark.createDataFrame(rows, "customerID string, a double, b double")
     got = {}
-    for r in S.nearest_neighbours(df, ["a", "b"], "customerID", 5).collect():
+    for r in N.nearest_neighbours(df, ["a", "b"], "customerID", 5).collect():
         got.setdefault(r["customerID"], []).append((r["rank"], r["neighbour_customerID"], r["distance"]))
     for key in ("m0", "m1"):
         nbrs = sorted(got[key])
@@ -132,3 +133,17 @@ def test_missing_features_rank_last(spark):
     k2 = sorted(got["k2"])
     assert [d is None for _, _, d in k2] == [False] * 4 + [True]
     assert k2[-1][1] == "m0"
+
+
+def test_neighbours_of_a_part_come_from_the_shared_search(spark):
+    df, rows, cols = _points(spark, 300, 4, 3, dupes=8)
+    shared = N.nearest_neighbours(df, cols, "customerID", 7, leaf_size=16).cache()
+    part = df.where(F.crc32("customerID") % 3 > 0)
+    kept = {r["customerID"] for r in part.collect()}
+    exp = _brute([r for r in rows if r[0] in kept], 5)
+    short = shared.join(part.select("customerID"), "customerID").where(F.col("neighbour_customerID").isin(*kept)).groupBy("customerID").count().where("count < 5")
+    assert not short.isEmpty()  # so the second search takes part
+    got = {}
+    for r in sorted(N.neighbours_within(shared, part, cols, "customerID", 5).collect()):
+        got.setdefault(r["customerID"], []).append(r["neighbour_customerID"])
+    assert got == {key: [n for n, _ in nbrs] for key, nbrs in exp.items()}
