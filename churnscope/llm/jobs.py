@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnscope.llm import language, licenses, packing, privacy, quality, simhash, topk, toxicity, warc, wordpieces
+from churnscope.llm import bytepairs, language, licenses, packing, privacy, quality, simhash, topk, toxicity, warc, wordpieces
 from churnscope.llm.staging import scratch_path
 from churnscope.sources.tables import read_table
 
@@ -67,20 +67,26 @@ def top_matches_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return topk.top_matches(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
 
 
+def _round_trip_digests(coded: DataFrame) -> DataFrame:
+    return coded.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                        F.sha2(F.encode("decoded", "utf-8"), 256).alias("decoded_sha256"))
+
+
 def piece_round_trip_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's SentencePiece ids and of the text decoded from them."""
-    model = tokenizer_file("piece_bpe_32k.model")
-    ids = read_table(spark, data_dir, "documents").select("doc_id", wordpieces.encode_pieces(F.col("text"), model).alias("ids"))
-    return ids.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-                      F.sha2(F.encode(wordpieces.decode_pieces(F.col("ids"), model), "utf-8"), 256).alias("decoded_sha256"))
+    return _round_trip_digests(wordpieces.pieces_round_trip(read_table(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model")))
+
+
+def byte_pair_round_trip_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's byte-level BPE ids and of the text decoded from them."""
+    return _round_trip_digests(bytepairs.encode_and_decode(read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json")))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, held_out_bucket: int | None = None) -> toxicity.ToxicityModel:
     """Learn toxicity from the labelled documents, leaving out one of three buckets of ids if asked to."""
-    known = docs.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id")
     if held_out_bucket is not None:
-        known = known.where(_bucket(F.col("doc_id"), 3) != held_out_bucket)
-    return toxicity.fit_toxicity(known)
+        docs = docs.where(_bucket(F.col("doc_id"), 3) != held_out_bucket)
+    return toxicity.fit_toxicity(toxicity.labelled_texts(docs, labels))
 
 
 def toxicity_job(spark: SparkSession, data_dir: str) -> DataFrame:

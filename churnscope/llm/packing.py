@@ -8,76 +8,49 @@ their rank among the pieces of that length.
 
 from __future__ import annotations
 
-import json
 from collections import defaultdict
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnscope.llm.bytepairs import byte_pairs
 from churnscope.llm.staging import stored, text_blocks
 
-# How byte-level BPE vocabularies of this family split a text before merging.
-WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 PLAN = "size long, first_rank long, end_rank long, first_sequence long, at long"
 
 
-def _byte_of_character() -> dict[str, int]:
-    """Byte-level BPE files write each byte as a visible character; this maps the characters back."""
-    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    hidden = [b for b in range(256) if b not in visible]
-    return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
-
-
-@lru_cache(maxsize=2)
-def byte_encoder(tokenizer_json: str) -> tiktoken.Encoding:
-    """An encoder giving the ids of a byte-level BPE tokenizer file.
-
-    Merging by id equals merging by the file's merge list only when merged
-    tokens were numbered in merge order, so other files are refused.
-    """
-    model = json.loads(tokenizer_json)["model"]
-    special = {t["content"] for t in json.loads(tokenizer_json).get("added_tokens", [])}
-    byte = _byte_of_character()
-    ranks = {bytes(byte[c] for c in token): i for token, i in model["vocab"].items() if token not in special}
-    merged = [model["vocab"]["".join(m if isinstance(m, list) else m.split(" "))] for m in model["merges"]]
-    if any(a >= b for a, b in zip(merged, merged[1:])):
-        raise ValueError("token ids do not follow the order of merges")
-    return tiktoken.Encoding("corpus", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
-
-
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 1024, end_id: int = 2) -> DataFrame:
     """Token ids of each document's ``text`` and a closing ``end_id``, cut into pieces that fit a sequence.
 
     Columns: ``doc_id``, ``piece`` (from 0), ``start`` (ids before the piece),
     ``length`` and ``ids`` (little-endian unsigned 32-bit). Only documents with
-    more than ``capacity`` ids are cut; their last piece may be shorter. A null
+    more than ``capacity`` ids are cut; their first piece may be shorter. A null
     or empty text is the closing id alone. Special tokens written in a text
-    count as ordinary text. Other columns are ignored.
+    get their own ids. Other columns are ignored.
     """
     tokenizer_json = Path(tokenizer_path).read_text(encoding="utf-8")
 
     def cut(batches):
-        encode = byte_encoder(tokenizer_json)._core_bpe.encode_ordinary
+        encode, end = byte_pairs(tokenizer_json).encode, np.uint32(end_id).tobytes()
         for batch in batches:
             keys = batch.column("doc_id")
             at = 0
             for texts in text_blocks(batch.column("text")):
                 of, piece, start, length, ids = [], [], [], [], []
                 for row, text in enumerate(texts, at):
-                    tokens = np.array([*encode(text or ""), end_id], dtype="<u4")
-                    for k, begin in enumerate(range(0, len(tokens), capacity)):
-                        part = tokens[begin:begin + capacity]
+                    tokens = encode(text or "") + end
+                    begin, size = 0, len(tokens) // 4
+                    for k, stop in enumerate(range((size - 1) % capacity + 1, size + 1, capacity)):
                         of.append(row)
                         piece.append(k)
                         start.append(begin)
-                        length.append(len(part))
-                        ids.append(part.tobytes())
+                        length.append(stop - begin)
+                        ids.append(tokens[4 * begin:4 * stop])
+                        begin = stop
                 at += len(texts)
                 yield pa.record_batch([
                     keys.take(pa.array(of, pa.int64())), pa.array(piece, pa.int32()), pa.array(start, pa.int64()),

@@ -16,7 +16,7 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnscope.llm.staging import text_blocks
+from churnscope.llm.staging import stored, text_blocks
 
 WORDS = re.compile(r"[^\W\d_]+")
 # Letters with digits or marks between them, as in "st.up.id" or "1d10t" written to slip past word lists.
@@ -52,7 +52,7 @@ class WordKinds(dict):
         self.stems = [n for n in STEMS if any(t[-1] == "*" and len(t) == n + 1 for t in lexicon)]
 
     def __missing__(self, word: str) -> int:
-        if len(self) > 500_000:
+        if len(self) > 50_000:
             self.clear()
         known = word in self.lexicon or any(len(word) > n and word[:n] + "*" in self.lexicon for n in self.stems)
         self[word] = kind = 1 if known else 2 * (word in SECOND_PERSON)
@@ -91,8 +91,20 @@ def features(text: Column, lexicon: frozenset[str]) -> Column:
     return array_to_vector(measure(text))
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``text`` and ``toxic`` of every labelled document, each distinct text once for each of its labels.
+
+    One document for each text is chosen from narrow rows; then the texts are
+    fetched and written once, so that learning never reads the corpus again.
+    """
+    known = labels.where("toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    chosen = texts.select("doc_id", F.xxhash64("text").alias("same")).join(known, "doc_id").groupBy("same", "toxic").agg(F.min("doc_id").alias("doc_id"))
+    return stored(texts.join(chosen.hint("merge"), "doc_id").select("text", "toxic"), "labelled")
+
+
 def learn_lexicon(labelled: DataFrame, least_odds: float = 3.0, least_evidence: float = 10.83) -> frozenset[str]:
-    """Words and stems that occur far more often in toxic texts, each distinct text counted once.
+    """Words and stems that occur far more often in toxic texts (``text``, ``toxic`` 0 or 1, each text once).
 
     Their log odds are ``least_odds`` or more, and the log-likelihood ratio of
     their counts is ``least_evidence`` or more (chance gives that to one term in a thousand).
@@ -110,8 +122,8 @@ def learn_lexicon(labelled: DataFrame, least_odds: float = 3.0, least_evidence:
                                        pa.array(seen.values(), pa.int64())], ["term", "toxic", "n"])
                 seen.clear()
 
-    texts = labelled.select("text", F.col("toxic").cast("long")).distinct()
-    sizes = {r["toxic"]: r["count"] for r in labelled.select(F.xxhash64("text"), F.col("toxic").cast("long")).distinct().groupBy("toxic").count().collect()}
+    texts = labelled.select("text", F.col("toxic").cast("long"))
+    sizes = {r["toxic"]: r["count"] for r in texts.groupBy("toxic").count().collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
     if not toxic or not clean:
         return frozenset()
@@ -126,7 +138,7 @@ def learn_lexicon(labelled: DataFrame, least_odds: float = 3.0, least_evidence:
 
 
 def fit_toxicity(labelled: DataFrame, most_rows: int = 8000) -> ToxicityModel:
-    """Learn from labelled texts (``text``, ``toxic`` 0 or 1).
+    """Learn from the texts of :func:`labelled_texts` (``text``, ``toxic`` 0 or 1).
 
     The lexicon comes from all of them. About ``most_rows``, chosen by a hash of
     the text, serve for the rest: trees are fitted to three quarters of these

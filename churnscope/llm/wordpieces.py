@@ -17,7 +17,7 @@ from pathlib import Path
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as sentencepiece_model
 
@@ -25,7 +25,7 @@ from churnscope.llm.staging import text_blocks
 
 SPACE = "▁"  # how pieces write a blank
 NORMAL, BYTE = 1, 6  # kinds of pieces in a model file
-CACHED_WORDS = 500_000
+CACHED_WORDS = 100_000
 
 
 class PieceEncoder:
@@ -130,7 +130,7 @@ class PieceEncoder:
         return joined.decode(errors="replace").replace(SPACE, " ").removeprefix(" ")
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def encoder(model: bytes) -> PieceEncoder:
     return PieceEncoder(model)
 
@@ -158,3 +158,23 @@ def decode_pieces(ids: Column, model_path: str) -> Column:
         return pa.array([own.decode(x.as_py()) if x.is_valid else None for x in ids], pa.string())
 
     return decode(ids)
+
+
+def pieces_round_trip(docs: DataFrame, model_path: str) -> DataFrame:
+    """``doc_id``, the ``ids`` of each whole text and the text ``decoded`` from them, in one step over bounded blocks of texts.
+
+    A null text counts as an empty one. Repeated rows each keep their row; other columns are ignored.
+    """
+    model = Path(model_path).read_bytes()
+
+    def run(batches):
+        own = encoder(model)
+        for batch in batches:
+            at = 0
+            for texts in text_blocks(batch.column("text")):
+                ids = [own.encode(t or "") for t in texts]
+                yield pa.record_batch([batch.column("doc_id").slice(at, len(texts)), pa.array(ids, pa.binary()), pa.array(map(own.decode, ids), pa.string())],
+                                      ["doc_id", "ids", "decoded"])
+                at += len(texts)
+
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, ids binary, decoded string")
