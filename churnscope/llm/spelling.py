@@ -46,17 +46,30 @@ def _letter(text: str, at: Column) -> Column:
     return F.substring(F.col(text), at + 1, F.lit(1))
 
 
+def _bit(letter: Column) -> Column:
+    """A letter's bit in a set of letters; some share one, so a set may promise too much."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), F.ascii(letter) % 64)
+
+
+def _alive(text: str) -> Column:
+    """Whether a state can still end at a word: by its node if the text is used up, else by the letters that follow the node."""
+    at = F.col("position")
+    ends = at == F.length(text)
+    return ~F.col("edited") | F.when(ends, F.col("word_n").isNotNull()).otherwise(F.col("next").bitwiseAND(_bit(_letter(text, at))) != 0)
+
+
 def _in_trie(words: DataFrame) -> DataFrame:
     """Pairs (word, other, other_n) one edit apart, for every word of at most ``LONGEST_IN_TRIE`` letters."""
     depth = F.sequence(F.lit(SHORTEST // 2), F.length("text") - 1)
     texts = _both_ways(words.where(F.length("word") <= LONGEST_IN_TRIE + 1))
     edges = stored(texts.select("way", "text", "n", F.explode(depth).alias("depth"))
                    .select("depth", F.concat("way", F.substring("text", F.lit(1), F.col("depth"))).alias("node"), _letter("text", F.col("depth")).alias("letter"),
-                           F.when(F.col("depth") + 1 == F.length("text"), F.col("n")).alias("n"))
-                   .groupBy("depth", "node", "letter").agg(F.max("n").alias("word_n")), "edges")
+                           F.when(F.col("depth") + 1 == F.length("text"), F.col("n")).alias("n"), _bit(_letter("text", F.col("depth") + 1)).alias("next"))
+                   .groupBy("depth", "node", "letter").agg(F.max("n").alias("word_n"), F.bit_or("next").alias("next")), "edges")
     half = F.floor(F.length("text") / 2).cast("int")
     entering = stored(texts.where(F.length("text") <= LONGEST_IN_TRIE).select(
-        "text", half.alias("position"), F.concat("way", F.substring("text", F.lit(1), half)).alias("node"), F.lit(False).alias("edited"), F.lit(None).cast("long").alias("word_n")), "words")
+        "text", half.alias("position"), F.concat("way", F.substring("text", F.lit(1), half)).alias("node"), F.lit(False).alias("edited"), F.lit(None).cast("long").alias("word_n"),
+        F.lit(-1).cast("long").alias("next")), "words")
     found, walking = [], None
     here, left = F.col("position"), F.length("text") - F.col("position")
     for level in range(SHORTEST // 2, LONGEST_IN_TRIE + 2):
@@ -64,15 +77,16 @@ def _in_trie(words: DataFrame) -> DataFrame:
         states = states if walking is None else states.union(walking)
         # Leave a letter of the word out; of equal ones in a row, the last.
         states = states.union(states.where(~F.col("edited") & (left > 0) & (_letter("text", here) != _letter("text", here + 1)))
-                              .select("text", here + 1, "node", F.lit(True), "word_n"))
-        found.append(states.where(F.col("edited") & (left == 0) & F.col("word_n").isNotNull()))
+                              .select("text", (here + 1).alias("position"), "node", F.lit(True).alias("edited"), "word_n", "next").where(_alive("text")))
+        arrived = F.col("edited") & (left == 0)
+        found.append(states.where(F.col("word_n").isNotNull()).where(arrived))
         to = lambda step, edited: F.struct((here + step).alias("position"), edited.alias("edited"))
         same = F.col("letter") == _letter("text", here)
         edits = F.when(left > 0, F.array(to(1, F.lit(True)), to(0, F.lit(True)))).otherwise(F.array(to(0, F.lit(True))))
         moves = F.when(same, F.array(to(1, F.col("edited")))).when(~F.col("edited"), edits)
-        reached = states.drop("word_n").join(edges.where(F.col("depth") == level), "node")
-        walking = stored(reached.select("text", F.concat("node", "letter").alias("node"), "word_n", F.explode(moves).alias("to"))
-                         .select("text", "to.position", "node", "to.edited", "word_n"), "states")
+        reached = states.where(~arrived).drop("word_n", "next").join(edges.where(F.col("depth") == level), "node")
+        walking = stored(reached.select("text", F.concat("node", "letter").alias("node"), "word_n", "next", F.explode(moves).alias("to"))
+                         .select("text", "to.position", "node", "to.edited", "word_n", "next").where(_alive("text")), "states")
     forwards = lambda text: F.when(F.startswith("node", F.lit(">")), text).otherwise(F.reverse(text))
     return reduce(DataFrame.union, found).select(forwards(F.col("text")).alias("word"), forwards(F.substring("node", F.lit(2), F.length("node"))).alias("other"), F.col("word_n").alias("other_n"))
 
