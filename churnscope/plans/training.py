@@ -6,7 +6,6 @@ import json
 import logging
 from multiprocessing.pool import ThreadPool
 
-from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +20,7 @@ from churnscope.operators.value import VALUE_COLUMNS, value_rows
 from churnscope.plans.changefeed import current_state
 from churnscope.plans.inputs import load_customers, load_features
 from churnscope.sources import exports
+from churnscope.sources.releases import Releases
 from churnscope.sources.tables import SUBSCRIBERS, job_dir, table_path
 
 log = logging.getLogger(__name__)
@@ -144,16 +144,6 @@ def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
-def is_saved(spark: SparkSession, path: str) -> bool:
-    """Whether a model was saved at the path; anything but a missing folder is an error."""
-    try:
-        return bool(spark.read.text(f"{path}/metadata").head(1))
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return False
-
-
 def model_round_trip_job(spark: SparkSession, data_dir: str, params: dict | None = None) -> DataFrame:
     """Save the fitted forest with its levels, reload it and score every customer with both."""
     _, levels, rows, names, model, _, _ = _fit_holdout(spark, data_dir, params)
@@ -186,26 +176,27 @@ def _metrics_document(cv: dict, holdout_row: dict, top: list[tuple[str, float]])
     }
 
 
-def train_and_evaluate_job(spark: SparkSession, data_dir: str, params: dict | None = None) -> DataFrame:
-    """Cross-validate, fit on the 80% split, write the metrics document and the model."""
+def evaluate_and_save(features: DataFrame, levels, folder: str, params: dict | None = None, n_folds: int = 5, test_share: float = 0.2) -> DataFrame:
+    """Cross-validate, fit on the training part, write the metrics document and the model to ``folder``; one row of metrics."""
+    spark = features.sparkSession
     params = {**FOREST_DEFAULTS, **(params or {})}
-    features, levels, rows, names = _rows(spark, data_dir)
+    rows, names = forest_model.feature_rows(features)
+    rows = rows.persist()
     excluded = forest_model.excluded_count(features).first()["excluded_rows"]
     profile = rows.agg(F.count(F.lit(1)).alias("n"), F.avg(F.col("label").cast("double")).alias("s")).first()
     shared = forest_model.shared_neighbours(forest_model.model_input(rows, names), names, params["k_neighbours"])
-    validate = forest_model.in_session(spark, lambda: forest_model.cross_validate(rows, names, 5, neighbours=shared, **params).first().asDict())
+    validate = forest_model.in_session(spark, lambda: forest_model.cross_validate(rows, names, n_folds, neighbours=shared, **params).first().asDict())
     with ThreadPool(1) as pool:
         validation = pool.apply_async(validate)
-        model, split, test_scored = forest_model.holdout(rows, names, 0.2, neighbours=shared, **params)
+        model, _, test_scored = forest_model.holdout(rows, names, test_share, neighbours=shared, **params)
         cv = validation.get()
     hold = forest_model.holdout_metrics(test_scored).first().asDict()
     imp = spark.createDataFrame(forest_model.importances(model, names), "feature string, importance double")
     top = [(r["feature"], r["importance"]) for r in top_features(imp).collect()]
-    out = job_dir(spark, "train_and_evaluate", data_dir)
     doc = _metrics_document(cv, hold, top)
-    spark.createDataFrame([(json.dumps(doc, indent=2),)], "value string").coalesce(1) \
-        .write.mode("overwrite").text(f"{out}/model_metrics")
-    save_model(spark, forest_model.scoring_pipeline(levels, names, model), f"{out}/model")
+    spark.createDataFrame([(json.dumps(doc, indent=2),)], "value string").coalesce(1).write.text(f"{folder}/model_metrics")
+    save_model(spark, forest_model.scoring_pipeline(levels, names, model), f"{folder}/model")
+    rows.unpersist()
     log.info("metrics %s", doc)
     row = (int(profile["n"]), int(excluded), len(names), float(profile["s"]), cv["n_folds"], cv["fold_scores"],
            cv["mean_roc_auc"], cv["std_roc_auc"], hold["test_set_roc_auc"], hold["tn"], hold["fp"], hold["fn"],
@@ -216,10 +207,24 @@ def train_and_evaluate_job(spark: SparkSession, data_dir: str, params: dict | No
     return spark.createDataFrame([row], schema)
 
 
+def trained_models(spark: SparkSession, data_dir: str) -> Releases:
+    """The models trained for a data folder, each with its metrics; a failed training leaves the last one in use."""
+    return Releases(spark, job_dir(spark, "train_and_evaluate", data_dir))
+
+
+def train_and_evaluate_job(spark: SparkSession, data_dir: str, params: dict | None = None) -> DataFrame:
+    """Cross-validate, fit on the 80% split, and release the metrics document together with the model."""
+    models = trained_models(spark, data_dir)
+    folder = models.new_folder()
+    metrics = evaluate_and_save(*load_features(spark, data_dir), folder, params)
+    models.publish(folder)
+    return metrics
+
+
 def metrics_document_job(spark: SparkSession, data_dir: str, params: dict | None = None) -> DataFrame:
     """The nested metrics document as one row of structs, also written as JSON."""
     train_and_evaluate_job(spark, data_dir, params)
-    path = f"{job_dir(spark, 'train_and_evaluate', data_dir)}/model_metrics"
+    path = f"{trained_models(spark, data_dir).current()['folder']}/model_metrics"
     text = spark.read.text(path, wholetext=True)
     schema = ("struct<cross_validation: struct<n_folds: int, fold_scores: array<double>, mean_roc_auc: double, "
               "std_roc_auc: double>, held_out_test_set: struct<test_set_roc_auc: double, "
@@ -230,11 +235,14 @@ def metrics_document_job(spark: SparkSession, data_dir: str, params: dict | None
 
 def saved_model(spark: SparkSession, data_dir: str, params: dict | None = None) -> PipelineModel:
     """The forest that training saved for this data folder; without one, it is fitted and saved now."""
-    path = f"{job_dir(spark, 'train_and_evaluate', data_dir)}/model"
-    if not is_saved(spark, path):
+    models = trained_models(spark, data_dir)
+    release = models.current()
+    if release is None:
         _, levels, _, names, model, _, _ = _fit_holdout(spark, data_dir, params)
-        save_model(spark, forest_model.scoring_pipeline(levels, names, model), path)
-    return load_model(path)
+        folder = models.new_folder()
+        save_model(spark, forest_model.scoring_pipeline(levels, names, model), f"{folder}/model")
+        release = models.publish(folder)
+    return load_model(f"{release['folder']}/model")
 
 
 def value_export_path(spark: SparkSession, data_dir: str) -> str:

@@ -25,7 +25,9 @@ class VersionedTable:
         """The newest commit record, or None before the first commit."""
         try:
             records = self.spark.read.text(f"{self.root}/_commits/*").collect()
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":  # state that can't be read must not be started afresh
+                raise
             return None
         commits = [json.loads(r["value"]) for r in records if r["value"].strip()]
         return max(commits, key=lambda c: c["seq"]) if commits else None
