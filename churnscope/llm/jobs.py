@@ -86,7 +86,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, held_out_bucket: int | None
     """Learn toxicity from the labelled documents, leaving out one of three buckets of ids if asked to."""
     if held_out_bucket is not None:
         docs = docs.where(_bucket(F.col("doc_id"), 3) != held_out_bucket)
-    return toxicity.fit_toxicity(toxicity.labelled_texts(docs, labels))
+    return toxicity.fit_toxicity(toxicity.labelled_texts(docs, labels), distinct=True)
 
 
 def toxicity_job(spark: SparkSession, data_dir: str) -> DataFrame:

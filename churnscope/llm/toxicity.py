@@ -137,8 +137,10 @@ def learn_lexicon(labelled: DataFrame, least_odds: float = 3.0, least_evidence:
     return frozenset(r["term"] for r in counts.where((odds >= least_odds) & (evidence >= least_evidence)).select("term").collect())
 
 
-def fit_toxicity(labelled: DataFrame, most_rows: int = 8000) -> ToxicityModel:
-    """Learn from the texts of :func:`labelled_texts` (``text``, ``toxic`` 0 or 1).
+def fit_toxicity(labelled: DataFrame, most_rows: int = 8000, distinct: bool = False) -> ToxicityModel:
+    """Learn from labelled texts (``text``, ``toxic`` 0 or 1), each distinct text counted once.
+
+    Set ``distinct`` if the table has no copies, as that of :func:`labelled_texts`; the texts are then not shuffled again.
 
     The lexicon comes from all of them. About ``most_rows``, chosen by a hash of
     the text, serve for the rest: trees are fitted to three quarters of these
@@ -147,6 +149,7 @@ def fit_toxicity(labelled: DataFrame, most_rows: int = 8000) -> ToxicityModel:
     scores that label's rate.
     """
     rows = labelled.where("toxic is not null").select(F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("int").alias("toxic"))
+    rows = rows if distinct else rows.distinct()
     total = rows.count()
     draw = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003
     sample = rows.where(draw < most_rows / max(total, 1)).cache()
