@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from churnscope.llm.staging import stored
 
-WORD = "[A-Za-zÀ-ÿ]+"
+LETTER = "[A-Za-zÀ-ÿ]"
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 SHORTEST = 7
 LONGEST_IN_TRIE = 20  # letters; longer words are compared with those that share half of them
@@ -27,7 +27,7 @@ def words_in(docs: DataFrame, least_length: int = SHORTEST) -> DataFrame:
 
     Words are runs of Latin letters, A to Z lower-cased. A null text has none.
     """
-    runs = F.filter(F.regexp_extract_all("text", F.lit(f"({WORD})")), lambda w: F.length(w) >= least_length)
+    runs = F.regexp_extract_all("text", F.lit(f"({LETTER}{{{least_length},}})"))
     return docs.select("doc_id", F.explode(runs).alias("word")).select("doc_id", F.translate("word", CAPITALS, SMALL).alias("word"))
 
 
@@ -73,13 +73,15 @@ def _in_trie(words: DataFrame) -> DataFrame:
     found, walking = [], None
     here, left = F.col("position"), F.length("text") - F.col("position")
     for level in range(SHORTEST // 2, LONGEST_IN_TRIE + 2):
-        states = entering.where(here == level)
-        states = states if walking is None else states.union(walking)
-        # Leave a letter of the word out; of equal ones in a row, the last.
-        states = states.union(states.where(~F.col("edited") & (left > 0) & (_letter("text", here) != _letter("text", here + 1)))
-                              .select("text", (here + 1).alias("position"), "node", F.lit(True).alias("edited"), "word_n", "next").where(_alive("text")))
         arrived = F.col("edited") & (left == 0)
-        found.append(states.where(F.col("word_n").isNotNull()).where(arrived))
+        # Leave a letter of the word out; of equal ones in a row, the last.
+        skipping = lambda some: some.union(some.where(~F.col("edited") & (left > 0) & (_letter("text", here) != _letter("text", here + 1)))
+                                           .select("text", (here + 1).alias("position"), "node", F.lit(True).alias("edited"), "word_n", "next").where(_alive("text")))
+        states = entering.where(here == level)
+        if walking is not None:
+            found.append(skipping(walking.where("word_n is not null")).where(arrived))
+            states = states.union(walking)
+        states = skipping(states)
         to = lambda step, edited: F.struct((here + step).alias("position"), edited.alias("edited"))
         same = F.col("letter") == _letter("text", here)
         edits = F.when(left > 0, F.array(to(1, F.lit(True)), to(0, F.lit(True)))).otherwise(F.array(to(0, F.lit(True))))
