@@ -14,8 +14,10 @@ LEAST_LANGUAGE_SCORE = 0.35  # clean texts that quote another language score 0.4
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters and those that no language accounts for."""
+    """Drop documents without letters and those that no language accounts for; without any labelled document, only the former."""
     model = language.fit_language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = docs.select(F.struct("*").alias("doc"), language.identify_language(F.col("text"), model).alias("found"))
     return found.where((F.col("found.lang_pred") != language.UNDETERMINED) & (F.col("found.score") >= LEAST_LANGUAGE_SCORE)).select("doc.*")
 
