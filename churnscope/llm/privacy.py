@@ -5,10 +5,17 @@ are the protected entities. A term reveals an entity if seeing the term makes
 the entity much likelier than it is in the corpus at large: if their pointwise
 mutual information comes near the entity's own information content. Such
 terms are masked in every document, as they give the entity away on their own.
+
+Keys, tokens and passwords made by machines have no common form and mostly
+occur once, so nothing stands beside them often. They stand out by their own
+information content instead: they change between letters and digits far more
+often than the corpus does.
 """
 
 from __future__ import annotations
 
+from math import log2
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +25,9 @@ KINDS = ("email", "ip", "card", "phone")
 LOCAL = "[A-Za-z0-9._%+-]"
 SPAN = "array<struct<kind:string,start:int,end:int,value:string>>"
 NOT_WORD = r"[^\p{L}\p{N}]+"
-BROADCAST_TERMS = 100_000  # terms of at most 64 characters; larger sets are joined by shuffling
+BROADCAST_CHARACTERS = 6_000_000  # of all terms together; larger sets are joined by shuffling
+SECRET = "(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+"
+SWITCH = "[A-Za-z](?=[0-9])|[0-9](?=[A-Za-z])"
 SPREAD = 32  # tasks that share the copies of one text
 
 # Each kind: a text to search in, as long as the original, and a pattern for it. The texts spare the patterns
@@ -84,6 +93,21 @@ def personal_data(text: Column) -> Column:
     return F.concat(*spans)
 
 
+def switch_information(docs: DataFrame) -> float:
+    """Bits of information in one change between a letter and a digit, given how often the whole corpus has them."""
+    text = F.coalesce("text", F.lit(""))
+    switches = F.when(text.rlike(SWITCH), F.size(F.regexp_extract_all(text, F.lit(SWITCH), F.lit(0)))).otherwise(0)
+    seen = docs.agg(F.sum(switches).alias("switches"), F.sum(F.length(text)).alias("characters")).first()
+    return log2(((seen["characters"] or 0) + 1) / ((seen["switches"] or 0) + 1))
+
+
+def secrets(text: Column, switch_bits: float, least_bits: float) -> Column:
+    """Spans of all runs of 16 and more letters, digits, ``+``, ``/``, ``_`` and ``-`` whose changes between letters and digits hold ``least_bits``."""
+    bits = lambda span: F.size(F.regexp_extract_all(span["value"], F.lit(SWITCH), F.lit(0))) * F.lit(switch_bits)
+    found = F.when(text.rlike(SWITCH), matches(text, SECRET, "secret")).otherwise(F.array().cast(SPAN))
+    return F.filter(found, lambda span: bits(span) >= least_bits)
+
+
 def _blanked(text: Column, spans: Column) -> Column:
     """The text with spaces in place of its spans, so that all other words keep their places."""
     ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))))
@@ -95,6 +119,10 @@ def _blanked(text: Column, spans: Column) -> Column:
     return F.when(F.size(spans) > 0, F.aggregate(ordered, F.struct(F.lit("").alias("out"), F.lit(0).alias("at")), step, finish)).otherwise(text)
 
 
+def _broadcast_if_small(terms: DataFrame, column: str) -> DataFrame:
+    return F.broadcast(terms) if (terms.agg(F.sum(F.length(column) + 16)).first()[0] or 0) <= BROADCAST_CHARACTERS else terms
+
+
 def _words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text), NOT_WORD), "")
 
@@ -112,14 +140,12 @@ def revealing_terms(texts: DataFrame, holders: DataFrame, disclosure: float, sup
     """
     beside = holders.select(F.explode("entities").alias("entity"), "words")
     around = F.arrays_zip(F.concat(F.array(F.lit("")), "words").alias("a"), F.col("words").alias("b"), F.slice("words", 2, F.size("words") + 1).alias("c"))
-    near = (beside.select("entity", F.explode(around).alias("w")).where("length(w.b) <= 64")
+    near = (beside.select("entity", F.explode(around).alias("w"))
             .groupBy("entity", F.col("w.b").alias("term"), F.xxhash64("w.a", "w.c").alias("around")).agg(F.count("*").alias("n")))
     pairs = stored(near.groupBy("entity", "term").agg(F.sum("n").alias("together"), F.count("*").alias("contexts"))
                    .where(F.col("contexts") >= support), "pairs")
 
-    terms = pairs.select(F.col("term").alias("known")).distinct()
-    if terms.count() <= BROADCAST_TERMS:
-        terms = F.broadcast(terms)
+    terms = _broadcast_if_small(pairs.select(F.col("term").alias("known")).distinct(), "known")
     counts = stored(texts.select(F.explode(_words(F.col("rest"))).alias("word")).join(terms, F.col("word") == F.col("known"), "left")
                     .groupBy("known").agg(F.count("*").alias("anywhere")), "counts")
     total = float(counts.agg(F.sum("anywhere")).first()[0] or 1)
@@ -131,20 +157,21 @@ def revealing_terms(texts: DataFrame, holders: DataFrame, disclosure: float, sup
             .where(F.col("level") >= disclosure).groupBy("term").agg(F.max("level").alias("level")))
 
 
-def find_private(docs: DataFrame, disclosure: float = 0.9, removal: float = 0.97, support: float = 5.0) -> DataFrame:
-    """``doc`` (the whole row as a struct), ``found`` (personal data) and ``terms`` (revealing terms) of every document.
+def find_private(docs: DataFrame, disclosure: float = 0.9, removal: float = 0.97, support: float = 5.0, secret_bits: float = 64.0) -> DataFrame:
+    """``doc`` (the whole row as a struct), ``found`` (personal data) and ``terms`` (revealing terms and secrets) of every document.
 
     Spans hold kind, start and end (in characters, end exclusive) and value.
     Terms that reach ``removal`` have the kind ``removed``, weaker ones ``term``.
+    Strings with at least ``secret_bits`` of information, too many to guess, have
+    the kind ``secret``; they can overlap other spans.
     Null and empty texts have no spans. Repeated rows each keep their row.
     """
     text = F.coalesce("text", F.lit(""))
     texts = docs.select(text.alias("text"), personal_data(text).alias("found")).select("text", "found", _blanked(F.col("text"), F.col("found")).alias("rest"))
     entities = F.array_distinct(F.transform("found", lambda s: F.lower(s["value"])))
     holders = stored(texts.where(F.size("found") > 0).select(_words(F.col("rest")).alias("words"), entities.alias("entities")), "holders")
-    terms = stored(revealing_terms(texts, holders, disclosure, support), "terms")
-    if terms.count() <= BROADCAST_TERMS:
-        terms = F.broadcast(terms)
+    terms = _broadcast_if_small(stored(revealing_terms(texts, holders, disclosure, support), "terms"), "term")
+    switch_bits = switch_information(docs)
     words = texts.select(F.xxhash64("text").alias("key"), F.length("text").alias("size"), F.explode(F.array_distinct(_words(F.col("rest")))).alias("word"))
     # Sets take in the words of copies before they are sent, so a much-copied text weighs no more than others.
     choice = lambda condition: F.array_join(F.array_sort(F.collect_set(F.when(condition, F.col("term")))), "|")
@@ -156,7 +183,7 @@ def find_private(docs: DataFrame, disclosure: float = 0.9, removal: float = 0.97
     rows = rows.join(per_text, (F.xxhash64("text") == F.col("key")) & (F.length("text") == F.col("size")) & (F.col("own") == F.col("part")), "left")
     rows = rows.select("doc", "text", "weak", "strong", personal_data(F.col("text")).alias("found"))
     rest = _blanked(F.col("text"), F.col("found"))
-    spans = []
+    spans = [secrets(F.col("text"), switch_bits, secret_bits)]
     for kind, words in (("term", F.col("weak")), ("removed", F.col("strong"))):
         pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), words, F.lit(r")(?![\p{L}\p{N}])"))
         spans.append(F.when(F.length(words) > 0, matches(rest, pattern, kind)).otherwise(F.array().cast(SPAN)))
