@@ -2,11 +2,11 @@
 
 Exact ROC-AUC needs, for every positive, the number of negatives scoring
 below it. Rows are first reduced to one row per distinct score (a map-side
-combined aggregation), then those rows are cut into score ranges taken from
-approximate quantiles. Each range is ordered in its own task and a small table
-of per-range totals supplies the negatives of all lower ranges, so no task
-ever sorts the whole table. Integer counts keep the result independent of
-partitioning.
+combined aggregation). Scores that agree in their first bits form a range:
+each range is ordered on its own, and a table of totals per range supplies the
+negatives of all lower ranges. The number of ranges grows with the scores up to
+a fixed size, which one task can order, so no task ever sorts the whole table.
+Integer counts keep the result independent of partitioning.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from churnscope.functions.columns import KEY, LABEL, is_yes, round_half_even
 from churnscope.operators.scores import CURRENT_MODEL, current_scores
 
-AUC_RANGES = 128
+RANGE_BITS = 17  # at most 65,536 ranges between a score and its double
 CLASS_NAMES = {0: "No Churn", 1: "Churn"}
 
 
@@ -33,8 +33,17 @@ def with_prediction(df: DataFrame, p: str = "p", cut: float = 0.5) -> DataFrame:
     return df.withColumn("prediction", (F.col(p) > F.lit(cut)).cast("int"))
 
 
+def leading_bits(x: F.Column, bits: int) -> F.Column:
+    """A double rounded to its first ``bits`` significant bits; a larger number never gets a smaller result.
+
+    The high part of Veltkamp's splitting. Numbers too large for it stay as they are.
+    """
+    scaled = x * F.lit(float(2 ** (53 - bits) + 1))
+    return F.when(F.abs(x) < F.lit(2.0 ** 900), scaled - (scaled - x)).otherwise(x)
+
+
 def roc_auc(df: DataFrame, label: str = "label", score: str = "p",
-            groups: list[str] | None = None, ranges: int = AUC_RANGES) -> DataFrame:
+            groups: list[str] | None = None, range_bits: int = RANGE_BITS) -> DataFrame:
     """Exact ROC-AUC per group: ties count half; null when a class is empty.
 
     Rows without a score only keep their group in the result. Without groups
@@ -49,19 +58,14 @@ def roc_auc(df: DataFrame, label: str = "label", score: str = "p",
         F.count_if((F.col(label) == 1) & F.col(score).isNotNull()).alias("_pos"),
         F.count_if((F.col(label) == 0) & F.col(score).isNotNull()).alias("_neg"),
     )
-    qs = [i / ranges for i in range(1, ranges)]
-    bounds = per_score.groupBy(*gk).agg(
-        F.array_distinct(F.percentile_approx(score, qs, 10_000)).alias("_bounds"))
-    # One row per group holding at most ``ranges`` numbers: broadcast is bounded.
-    ranged = per_score.join(F.broadcast(bounds), gk).withColumn(
-        "_range", F.coalesce(F.size(F.filter("_bounds", lambda b: b < F.col(score))), F.lit(0)))
+    ranged = per_score.withColumn("_range", F.coalesce(leading_bits(F.col(score).cast("double"), range_bits), F.lit(0.0)))
     totals = ranged.groupBy(*gk, "_range").agg(F.sum("_neg").alias("_range_neg"))
     before = Window.partitionBy(*gk).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*gk, "_range", F.coalesce(F.sum("_range_neg").over(before), F.lit(0))
                             .alias("_neg_before_range"))
     inside = Window.partitionBy(*gk, "_range").orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
     below = ranged.withColumn("_neg_inside", F.coalesce(F.sum("_neg").over(inside), F.lit(0)))
-    joined = below.join(F.broadcast(offsets), [*gk, "_range"])
+    joined = below.join(offsets, [*gk, "_range"])
     # Twice the Mann-Whitney statistic, an exact integer that can exceed a bigint.
     twice_below = F.lit(2) * (F.col("_neg_before_range") + F.col("_neg_inside")) + F.col("_neg")
     twice_u = F.sum(F.col("_pos").cast("decimal(18,0)") * twice_below.cast("decimal(19,0)"))

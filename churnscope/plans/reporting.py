@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from churnscope.functions.columns import EXPORT_COLUMNS, KEY, is_unparseable
 from churnscope.operators import features as feat
-from churnscope.operators import reports
+from churnscope.operators import reports, survival
 from churnscope.operators.customers import quarantined, split_export
+from churnscope.operators.segment_search import churn_segments
 from churnscope.plans.inputs import load_customers, load_features
 from churnscope.sources import exports
 from churnscope.sources.tables import job_dir, read_subscribers
@@ -192,3 +193,18 @@ def build_feature_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     back, _ = exports.read_feature_table(spark, path)
     log.info("feature table: %d rows, %d features", back.count(), len(feat.feature_names(back)))
     return back
+
+
+def survival_curve_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of customers that remain after each month of tenure, per contract."""
+    return survival.survival_curve(load_customers(spark, data_dir))
+
+
+def discounted_customer_value_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Value of every current customer by the stay that the contract lets expect."""
+    return survival.discounted_value(load_customers(spark, data_dir))
+
+
+def churn_segment_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Combinations of up to three attributes with unusually high churn."""
+    return churn_segments(load_customers(spark, data_dir))

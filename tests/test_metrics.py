@@ -27,11 +27,21 @@ def test_auc_matches_brute_force_with_ties_and_groups(spark):
     rnd = random.Random(7)
     rows = [(g, rnd.random() < 0.3, round(rnd.random(), 2)) for g in range(3) for _ in range(400)]
     df = spark.createDataFrame([(g, int(y), p) for g, y, p in rows], "g int, label int, p double")
-    # Few ranges force many rows per range and many ranges per group.
-    got = {r["g"]: r["roc_auc"] for r in M.roc_auc(df, groups=["g"], ranges=5).collect()}
-    for g in range(3):
-        exp = _brute_auc([(int(y), p) for gg, y, p in rows if gg == g])
-        assert abs(got[g] - exp) < 1e-12
+    # Few bits force many rows per range and many ranges per group.
+    for bits in (2, 17):
+        got = {r["g"]: r["roc_auc"] for r in M.roc_auc(df, groups=["g"], range_bits=bits).collect()}
+        for g in range(3):
+            exp = _brute_auc([(int(y), p) for gg, y, p in rows if gg == g])
+            assert abs(got[g] - exp) < 1e-12
+
+
+def test_auc_of_scores_of_any_size(spark):
+    rnd = random.Random(11)
+    sizes = [1e-300, 1e-9, 0.5, 1.0, 1e5, 1e280, 1e305]
+    scores = [rnd.choice([-1, 1]) * rnd.choice(sizes) * rnd.choice([1, 1 + 1e-15, rnd.random()]) for _ in range(400)] + [0.0, -0.0, float("inf"), float("-inf")]
+    rows = [(int(rnd.random() < 0.4), p) for p in scores]
+    df = spark.createDataFrame(rows, "label int, p double")
+    assert all(abs(M.roc_auc(df, range_bits=bits).first()["roc_auc"] - _brute_auc(rows)) < 1e-12 for bits in (1, 5, 17))
 
 
 def test_auc_null_when_one_class(spark):

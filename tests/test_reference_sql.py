@@ -22,6 +22,7 @@ JOBS = {
     "quarantined_subscribers": reporting.quarantined_subscribers_job,
     "load_subscribers": reporting.load_subscribers_job,
     "named_table_query": reporting.named_table_query_job,
+    "churn_segment_search": reporting.churn_segment_search_job,
     "latest_scores": valuation.latest_scores_job,
     "export_value_from_scores": valuation.export_value_from_scores_job,
     "tier_summary": valuation.tier_summary_job,
@@ -61,6 +62,20 @@ def duck(small_dir):
     return con
 
 
+SUMMED_JOBS = {"survival_curve": reporting.survival_curve_job, "discounted_customer_value": reporting.discounted_customer_value_job}
+
+
+@pytest.mark.parametrize("name", sorted(SUMMED_JOBS))
+def test_job_with_sums_of_fractions_equals_reference_sql(spark, duck, small_dir, name):
+    df = SUMMED_JOBS[name](spark, small_dir)
+    res = duck.execute(reference_sql()[name])
+    assert df.columns == [d[0] for d in res.description]
+    found, expected = _sorted(df.collect()), _sorted(res.fetchall())
+    assert len(found) == len(expected) > 0
+    for a, b in zip(found, expected):
+        assert all(x == pytest.approx(y, rel=1e-12, abs=1e-15) if isinstance(x, float) else x == y for x, y in zip(a, b))
+
+
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_job_equals_reference_sql(spark, duck, small_dir, name):
     df = JOBS[name](spark, small_dir)
