@@ -29,7 +29,8 @@ def first_day(month: str) -> F.Column:
     return F.make_date(F.floor(F.col(month) / 12).cast("int"), F.pmod(F.col(month), F.lit(12)) + 1, F.lit(1))
 
 
-def _stays(op: F.Column, churn: F.Column) -> F.Column:
+def stays(op: F.Column, churn: F.Column) -> F.Column:
+    """Whether a record is one of a present customer."""
     return (op != "delete") & ~is_yes(churn)
 
 
@@ -74,7 +75,7 @@ def signup_retention(feed: DataFrame) -> DataFrame:
     own = Window.partitionBy(KEY)
     until = F.coalesce(F.lead("month").over(own.orderBy("month")) - 1, F.lit(last_month))
     states = (months.withColumn("signup", F.min("insert").over(own)).withColumn("until", until).where("until >= signup")
-              .select("signup", _stays(F.col("op"), F.col("Churn")).alias("stays"), F.explode(F.sequence(F.greatest("month", "signup"), "until")).alias("month")))
+              .select("signup", stays(F.col("op"), F.col("Churn")).alias("stays"), F.explode(F.sequence(F.greatest("month", "signup"), "until")).alias("month")))
     # A customer has one state at the end of each month from its signup on, so the rows of a month are the whole cohort.
     counts = states.groupBy("signup", "month").agg(F.count("*").alias("cohort_size"), F.count_if("stays").alias("retained_count"))
     return counts.select(first_day("signup").alias("signup_month"), (F.col("month") - F.col("signup")).alias("months_since_signup"),
@@ -90,7 +91,7 @@ def _charge(stays: F.Column) -> F.Column:
 def revenue_movement(customers: DataFrame, feed: DataFrame) -> DataFrame:
     """New, expanded, reduced and lost recurring revenue of each month that the feed spans, between opening and closing revenue."""
     initial = customers.select(KEY, _charge(~is_yes("Churn")).alias("initial"))
-    months = last_change_by_month(feed).select(KEY, "month", _charge(_stays(F.col("op"), F.col("Churn"))).alias("b"))
+    months = last_change_by_month(feed).select(KEY, "month", _charge(stays(F.col("op"), F.col("Churn"))).alias("b"))
     before = F.coalesce(F.lag("b").over(Window.partitionBy(KEY).orderBy("month")), "initial", F.lit(0))
     moves = months.join(initial, KEY, "left").withColumn("a", before)
     a, b = F.col("a"), F.col("b")
@@ -108,24 +109,30 @@ def revenue_movement(customers: DataFrame, feed: DataFrame) -> DataFrame:
     return total.select(first_day("month").alias("month"), *[F.col(c).cast("double").alias(c) for c in amounts], "lost_customers")
 
 
-def attrition_after_scores(customers: DataFrame, feed: DataFrame, scores: DataFrame, hours: int = 720) -> DataFrame:
-    """How many customers of each risk tier left within ``hours`` of being scored, per model version.
+def outcomes_after_scores(customers: DataFrame, feed: DataFrame, scores: DataFrame, hours: int = 720) -> DataFrame:
+    """Whether each customer left within ``hours`` of its latest score, per model version, with its ``Contract`` when scored.
 
     Only customers that were there when scored count. One has left if any change
     in that time deletes it or marks it as churned, even if a later one reverts it.
     """
     scored = latest_scores(scores).where("churn_probability is not null and not isnan(churn_probability)") \
         .select(KEY, "model_version", F.col("churn_probability").alias("p"), "scored_at")
-    changes = feed.select(KEY, "changed_at", "update_id", _stays(F.col("op"), F.col("Churn")).alias("stays"),
+    changes = feed.select(KEY, "changed_at", "update_id", "Contract", stays(F.col("op"), F.col("Churn")).alias("stays"),
                           F.pmod(F.xxhash64("update_id"), F.lit(SPREAD)).cast("int").alias("part"))
     asked = scored.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
     known = F.col("changed_at") <= F.col("scored_at")
     soon = ~known & (F.unix_micros("changed_at") <= F.unix_micros("scored_at") + hours * MICROS_PER_HOUR)
     seen = asked.join(changes, [KEY, "part"]).groupBy(KEY, "model_version").agg(
-        F.max(F.when(known, F.struct("changed_at", "update_id", "stays"))).alias("state"), F.max(soon & ~F.col("stays")).alias("has_left"))
-    initial = customers.select(KEY, (~is_yes("Churn")).alias("initial"))
-    there = scored.join(seen, [KEY, "model_version"], "left").join(initial, KEY, "left").where(F.coalesce("state.stays", "initial"))
-    return there.groupBy("model_version", risk_tier("p").alias("risk_tier")).agg(
+        F.max(F.when(known, F.struct("changed_at", "update_id", "stays", "Contract"))).alias("state"), F.max(soon & ~F.col("stays")).alias("has_left"))
+    initial = customers.select(KEY, F.struct((~is_yes("Churn")).alias("stays"), "Contract").alias("initial"))
+    there = scored.join(seen, [KEY, "model_version"], "left").join(initial, KEY, "left").where(F.coalesce("state.stays", "initial.stays"))
+    contract = F.when(F.col("state").isNotNull(), F.col("state.Contract")).otherwise(F.col("initial.Contract"))
+    return there.select(KEY, "model_version", "p", risk_tier("p").alias("risk_tier"), contract.alias("Contract"), F.coalesce("has_left", F.lit(False)).alias("has_left"))
+
+
+def attrition_after_scores(customers: DataFrame, feed: DataFrame, scores: DataFrame, hours: int = 720) -> DataFrame:
+    """How many customers of each risk tier left within ``hours`` of being scored, per model version."""
+    return outcomes_after_scores(customers, feed, scores, hours).groupBy("model_version", "risk_tier").agg(
         F.count("*").alias("customer_count"), F.count_if("has_left").alias("left_count"),
         (F.count_if("has_left") / F.count("*")).alias("attrition_rate"),
         (F.sum(F.col("p").cast("decimal(30,15)")).cast("double") / F.count("*")).alias("mean_probability"))
