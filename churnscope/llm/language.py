@@ -15,7 +15,7 @@ from churnscope.llm.staging import text_blocks
 UNDETERMINED = "und"
 BUCKETS = 1 << 16  # feature weights per language; one more row stays zero
 ORDERS = (2, 3, 4)  # lengths of the character n-grams
-CHAIN = 64  # words labelled together; longer texts go on in the next chain
+CHAIN = 64  # words in a row of the arrays; longer texts go on in the next row
 WORDS = re.compile(r"[^\W\d_]+")
 RESULT = "struct<lang_pred:string,score:double,segments:array<struct<lang:string,first_word:long,words:long>>>"
 
@@ -53,15 +53,51 @@ def word_features(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return features, starts
 
 
-def forward_backward(emissions: np.ndarray, transitions: np.ndarray, active: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Label probabilities (steps, chains, labels) of many chains at once, and the expected transitions of all.
+def _messages(x: np.ndarray, pair: np.ndarray, active: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What each chain hears from the chains before and after it in its text, as (chains, labels).
 
-    ``active`` (steps, chains) marks real words; each chain has them first.
+    ``rows`` holds the number of chains of each text. One product of matrices
+    sums up a chain, whatever it hears, so messages pass a whole chain at a time.
+    """
+    before, after = np.ones(x.shape[1:], x.dtype), np.ones(x.shape[1:], x.dtype)
+    long = np.flatnonzero(np.repeat(rows, rows) > 1)
+    if not len(long):
+        return before, after
+    through = np.zeros((*x.shape[1:], x.shape[2]), x.dtype)
+    product = x[0, long][:, :, None] * np.eye(x.shape[2], dtype=x.dtype)
+    for t in range(1, len(x)):
+        further = (product @ pair) * x[t, long][:, None, :]
+        further /= further.max((1, 2), keepdims=True)
+        product = np.where(active[t, long][:, None, None], further, product)
+    through[long] = product
+    order = np.argsort(-rows, kind="stable")
+    first = (np.cumsum(rows) - rows)[order]
+    reaching = np.searchsorted(-rows[order], -np.arange(1, rows.max()), side="left")  # texts with more than k chains, for each k
+    for k, texts in enumerate(reaching, 1):
+        here = first[:texts] + k
+        heard = (before[here - 1][:, None, :] @ through[here - 1] @ pair)[:, 0]
+        before[here] = heard / heard.sum(1, keepdims=True)
+    for k in range(len(reaching), 0, -1):
+        here = first[:reaching[k - 1]] + k
+        heard = (pair @ through[here] @ after[here][:, :, None])[:, :, 0]
+        after[here - 1] = heard / heard.sum(1, keepdims=True)
+    return before, after
+
+
+def forward_backward(emissions: np.ndarray, transitions: np.ndarray, active: np.ndarray, rows: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Label probabilities (steps, chains, labels) of many chains at once, and the expected transitions within them.
+
+    ``active`` (steps, chains) marks real words; each chain has them first. Chains
+    stand alone, unless ``rows`` tells how many in a row make up each text.
     """
     steps = len(emissions)
     x, pair = np.exp(emissions - emissions.max(2, keepdims=True)), np.exp(transitions)
     forward, backward = np.empty_like(x), np.ones_like(x)
-    forward[0] = x[0] / x[0].sum(1, keepdims=True)
+    forward[0] = x[0]
+    if rows is not None:
+        before, backward[-1] = _messages(x, pair, active, rows)
+        forward[0] *= before
+    forward[0] /= forward[0].sum(1, keepdims=True)
     for t in range(1, steps):
         a = (forward[t - 1] @ pair) * x[t]
         forward[t] = np.where(active[t][:, None], a / a.sum(1, keepdims=True), forward[t - 1])
@@ -71,7 +107,7 @@ def forward_backward(emissions: np.ndarray, transitions: np.ndarray, active: np.
         b = onward @ pair.T
         total = (forward[t - 1] * b).sum(1, keepdims=True)
         expected += (forward[t - 1] * active[t][:, None] / total).T @ onward
-        backward[t - 1] = np.where(active[t][:, None], b / b.sum(1, keepdims=True), 1.0)
+        backward[t - 1] = np.where(active[t][:, None], b / b.sum(1, keepdims=True), backward[t])
     both = forward * backward
     return both / both.sum(2, keepdims=True), expected * pair
 
@@ -170,7 +206,7 @@ def label_texts(texts: list[str], model: LanguageModel) -> tuple[np.ndarray, np.
         scores += model.weights[features[:, k]]
     emissions = np.add.reduceat(scores, starts)
     place, active = _chains(sizes, CHAIN)
-    chance, _ = forward_backward(emissions[codes[place]], model.transitions, active)
+    chance, _ = forward_backward(emissions[codes[place]], model.transitions, active, -(-sizes // CHAIN))
     by_word = np.empty((len(flat), count), np.float32)
     by_word[place[active]] = chance[active]
     letters = np.array([len(w) for w in words])[codes]
