@@ -25,7 +25,8 @@ from churnscope.llm.staging import text_blocks
 
 SPACE = "▁"  # how pieces write a blank
 NORMAL, BYTE = 1, 6  # kinds of pieces in a model file
-CACHED_WORDS = 100_000
+CACHED_WORDS = 250_000
+CACHED_PAIRS = 400_000
 
 
 class PieceEncoder:
@@ -44,18 +45,20 @@ class PieceEncoder:
         if any(SPACE in piece.lstrip(SPACE) for piece in self.id_of):
             raise ValueError("pieces must not hold a blank after another character")
         byte_ids = [i for i, p in enumerate(spec.pieces) if p.type == BYTE]
-        self.byte_id = {int(spec.pieces[i].piece[1:-1], 16): i for i in byte_ids}
         self.bytes_of = [p.piece.encode() if p.type == NORMAL else b"" for p in spec.pieces]
-        for byte, i in self.byte_id.items():
-            self.bytes_of[i] = bytes([byte])
+        self.coded = {piece: i.to_bytes(4, "little") for piece, i in self.id_of.items()}
+        self.coded_bytes = {int(spec.pieces[i].piece[1:-1], 16): i.to_bytes(4, "little") for i in byte_ids}
+        for byte, i in self.coded_bytes.items():
+            self.bytes_of[int.from_bytes(i, "little")] = bytes([byte])
         self.automaton = ahocorasick.Automaton()
         for piece in self.id_of:
-            if len(self.merged(piece)) == 1:  # others never come out of an encoding
+            if len(piece) > 1 and len(self.merged(piece)) == 1:  # others never come out of an encoding
                 self.automaton.add_word(piece, (len(piece), piece))
         self.automaton.make_automaton()
         # Merges never reach across the start of a blank, nor between two characters that no piece holds side by side.
-        self.words = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
         self.joined = {piece[k:k + 2] for piece in self.id_of for k in range(len(piece) - 1)}
+        social = "".join(map(re.escape, sorted(set("".join(self.joined)) - {SPACE})))  # all others, such as line breaks, stay alone
+        self.words = re.compile(f"{SPACE}*[{social}]+|{SPACE}+|[^{SPACE}]" if social else f"{SPACE}+|[^{SPACE}]", re.DOTALL)
         self.stays: dict[tuple[str, str], bool] = {}
         self.known: dict[str, bytes] = {}
 
@@ -74,14 +77,14 @@ class PieceEncoder:
 
     def compatible(self, left: str, right: str) -> bool:
         """Whether the two pieces stay as they are when their joined text is encoded."""
-        if len(self.stays) > CACHED_WORDS:
+        if len(self.stays) > CACHED_PAIRS:
             self.stays.clear()
-        fits = self.stays[left, right] = self.merged(left + right) == [left, right]
+        fits = self.stays[left, right] = left[-1] + right[0] not in self.joined or self.merged(left + right) == [left, right]
         return fits
 
     def word(self, text: str) -> list[str]:
         """The pieces of a text by its prefix table."""
-        last = ["", *text]  # a character outside the vocabulary stands alone
+        last = ["", *text]  # a character stands alone unless a longer piece fits
         stays, found = self.stays, -1
         for end, (size, piece) in self.automaton.iter(text):
             if end == found:
@@ -109,11 +112,7 @@ class PieceEncoder:
                 k -= 1
             known = b"".join(map(self.ids, (word[:k], *word[k:])))
         else:
-            found = []
-            for piece in self.word(word):
-                own = self.id_of.get(piece)
-                found += [own] if own is not None else [self.byte_id[b] for b in piece.encode()]
-            known = np.array(found, dtype="<u4").tobytes()
+            known = b"".join([self.coded.get(piece) or b"".join(self.coded_bytes[b] for b in piece.encode()) for piece in self.word(word)])
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
         self.known[word] = known
