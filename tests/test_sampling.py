@@ -147,3 +147,14 @@ def test_neighbours_of_a_part_come_from_the_shared_search(spark):
     for r in sorted(N.neighbours_within(shared, part, cols, "customerID", 5).collect()):
         got.setdefault(r["customerID"], []).append(r["neighbour_customerID"])
     assert got == {key: [n for n, _ in nbrs] for key, nbrs in exp.items()}
+
+
+def test_rows_visit_few_leaves_of_a_long_table(spark):
+    # One feature spreads far more than the others, as total charges do.
+    df = spark.range(20_000).select(F.format_string("k%05d", "id").alias("customerID"), F.array(
+        F.col("id") * 0.5, *[F.pmod(F.xxhash64("id", F.lit(i)), F.lit(1000)) / 500 for i in range(2)]).alias("_x"), F.lit(True).alias("_ask"))
+    points = df.withColumn("_at", F.col("_x"))
+    points, leaves = N._in_leaves(points, 20_000, 64)
+    found = N._search_leaves(points, leaves, 20_000, "customerID", 5, 1.0)
+    assert leaves["n"].max() <= 256
+    assert found.agg(F.avg(F.size("_visits"))).first()[0] < 2
