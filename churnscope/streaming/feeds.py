@@ -35,17 +35,22 @@ from churnscope.operators import reports, scores, updates, value
 from churnscope.sources.versioned import VersionedTable
 
 COMPACT_EVERY = 16
+# A batch looks up its customers in the stored state, so its cost has a part that does not depend on
+# its size. Small files that wait together are therefore folded in together.
+BATCH_BYTES = 512 * 1024 * 1024
 
 
 def run_stream(spark: SparkSession, source: str, schema: StructType, checkpoint: str,
-               handle: Callable[[DataFrame, int], None], files_per_batch: int = 1,
+               handle: Callable[[DataFrame, int], None], files_per_batch: int | None = 1,
                until_done: bool = True, base_path: str | None = None):
     """Stream Parquet files under ``source`` through ``handle``; with ``until_done``, process what is there and stop.
 
     ``source`` is a folder that receives files, or a path pattern inside
-    ``base_path`` (such as one table file of a data folder).
+    ``base_path`` (such as one table file of a data folder). A micro-batch takes
+    ``files_per_batch`` files; if that is None, all that have arrived, up to :data:`BATCH_BYTES`.
     """
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
+    reader = spark.readStream.schema(schema).option(*limit)
     if base_path:
         reader = reader.option("basePath", base_path)
     writer = reader.parquet(source).writeStream.foreachBatch(handle) \

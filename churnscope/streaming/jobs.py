@@ -16,7 +16,7 @@ def _state_stream(spark: SparkSession, data_dir: str, name: str) -> SubscriberSt
     stream = SubscriberStateStream(spark, load_customers(spark, data_dir).persist(), f"{root}/state")
     schema = read_table(spark, data_dir, SUBSCRIBER_UPDATES).schema
     run_stream(spark, stream_source(data_dir, SUBSCRIBER_UPDATES), schema, f"{root}/checkpoint", stream.handle,
-               base_path=data_dir)
+               files_per_batch=None, base_path=data_dir)
     return stream
 
 
@@ -25,7 +25,7 @@ def _score_stream(spark: SparkSession, data_dir: str, name: str) -> ScoreStream:
     stream = ScoreStream(spark, load_customers(spark, data_dir).persist(), f"{root}/state")
     schema = read_table(spark, data_dir, CHURN_SCORES).schema
     run_stream(spark, stream_source(data_dir, CHURN_SCORES), schema, f"{root}/checkpoint", stream.handle,
-               base_path=data_dir)
+               files_per_batch=None, base_path=data_dir)
     return stream
 
 

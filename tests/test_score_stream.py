@@ -60,3 +60,12 @@ def test_subscriber_stream_with_compaction(spark, tmp_path):
     from churnscope.operators.reports import churn_by_segment
 
     assert sorted(stream.report().collect()) == sorted(churn_by_segment(stream.current()).collect())
+
+
+def test_small_files_that_wait_together_are_one_batch(spark, tmp_path):
+    source, seen = tmp_path / "scores", []
+    for i, rows in enumerate(BATCHES):
+        spark.createDataFrame(rows, SCORE_SCHEMA).coalesce(1).write.parquet(str(source / f"batch={i}"))
+    schema = spark.createDataFrame([], SCORE_SCHEMA).schema
+    run_stream(spark, str(source) + "/*", schema, str(tmp_path / "ckpt"), lambda batch, epoch: seen.append(batch.count()), files_per_batch=None)
+    assert seen == [sum(map(len, BATCHES))]
