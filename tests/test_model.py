@@ -51,3 +51,7 @@ def test_estimator_oversamples_only_in_fit(spark):
     scored = model.transform(data)
     assert scored.count() == 200
     assert model.numFeatures == 2
+
+
+def test_large_tables_get_larger_partitions_not_more():
+    assert [M.training_partitions(n) for n in (0, 3_999, 4_000, 1_000_000, 10_000_000)] == [1, 1, 2, 24, 101]
