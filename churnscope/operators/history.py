@@ -15,7 +15,8 @@ from churnscope.operators.scores import latest_scores
 from churnscope.operators.updates import IMAGE_COLUMNS
 
 MICROS_PER_HOUR = 3_600_000_000
-SPREAD = 16  # join keys that share the changes of one customer
+SPREAD = 16  # join keys that share the changes of one busy customer
+BUSY = 10_000  # changes from which a customer counts as busy
 
 
 def month_number(at: str) -> F.Column:
@@ -109,6 +110,11 @@ def revenue_movement(customers: DataFrame, feed: DataFrame) -> DataFrame:
     return total.select(first_day("month").alias("month"), *[F.col(c).cast("double").alias(c) for c in amounts], "lost_customers")
 
 
+def _parts(rows: DataFrame, busy: DataFrame, part: F.Column) -> DataFrame:
+    """Adds ``part``: the given one for busy customers, 0 for all others."""
+    return rows.join(F.broadcast(busy), KEY, "left").withColumn("part", F.when(F.col("_busy"), part).otherwise(0)).drop("_busy")
+
+
 def outcomes_after_scores(customers: DataFrame, feed: DataFrame, scores: DataFrame, hours: int = 720) -> DataFrame:
     """Whether each customer left within ``hours`` of its latest score, per model version, with its ``Contract`` when scored.
 
@@ -117,9 +123,11 @@ def outcomes_after_scores(customers: DataFrame, feed: DataFrame, scores: DataFra
     """
     scored = latest_scores(scores).where("churn_probability is not null and not isnan(churn_probability)") \
         .select(KEY, "model_version", F.col("churn_probability").alias("p"), "scored_at")
-    changes = feed.select(KEY, "changed_at", "update_id", "Contract", stays(F.col("op"), F.col("Churn")).alias("stays"),
-                          F.pmod(F.xxhash64("update_id"), F.lit(SPREAD)).cast("int").alias("part"))
-    asked = scored.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    # Only busy customers are spread, so all other scores are shuffled once. Each has BUSY changes: a short list.
+    busy = feed.groupBy(KEY).agg(F.count("*").alias("n")).where(F.col("n") >= BUSY).select(KEY, F.lit(True).alias("_busy"))
+    changes = _parts(feed.select(KEY, "changed_at", "update_id", "Contract", stays(F.col("op"), F.col("Churn")).alias("stays")),
+                     busy, F.pmod(F.xxhash64("update_id"), F.lit(SPREAD)).cast("int"))
+    asked = _parts(scored, busy, F.lit(SPREAD - 1)).withColumn("part", F.explode(F.sequence(F.lit(0), "part")))
     known = F.col("changed_at") <= F.col("scored_at")
     soon = ~known & (F.unix_micros("changed_at") <= F.unix_micros("scored_at") + hours * MICROS_PER_HOUR)
     seen = asked.join(changes, [KEY, "part"]).groupBy(KEY, "model_version").agg(

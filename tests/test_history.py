@@ -3,6 +3,7 @@
 from datetime import date, datetime, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from churnscope.functions.columns import EXPORT_COLUMNS
 from churnscope.operators import history
@@ -88,3 +89,13 @@ def test_value_at_risk_adds_up_to_the_cohorts(spark, small_dir):
     assert got == {r.tenure_cohort: (r.customer_count, round(r.monthly_revenue, 2)) for r in cohorts}
     high = valuation.value_at_risk_by_cohort_and_tier_job(spark, small_dir).where("risk_tier = 'High Risk'").groupBy().sum("monthly_revenue").first()[0]
     assert high == pytest.approx(valuation.dashboard_kpis_job(spark, small_dir).first().revenue_at_risk)
+
+
+def test_only_busy_customers_are_spread_over_join_keys(spark, customers, feed, monkeypatch):
+    scores = spark.createDataFrame([(k, "m", 0.5, at(6, 1)) for k in "abcd"], "customerID string, model_version string, churn_probability double, scored_at timestamp")
+    busy = spark.createDataFrame([("a", True)], "customerID string, _busy boolean")
+    parts = history._parts(scores, busy, F.lit(7)).collect()
+    assert {r.customerID: r.part for r in parts} == {"a": 7, "b": 0, "c": 0, "d": 0}
+    quiet = sorted(history.outcomes_after_scores(customers, feed, scores).collect())
+    monkeypatch.setattr(history, "BUSY", 1)
+    assert quiet and sorted(history.outcomes_after_scores(customers, feed, scores).collect()) == quiet
