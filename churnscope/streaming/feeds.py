@@ -35,9 +35,6 @@ from churnscope.operators import reports, scores, updates, value
 from churnscope.sources.versioned import VersionedTable
 
 COMPACT_EVERY = 16
-# A batch looks up its customers in the stored state, so its cost has a part that does not depend on
-# its size. Small files that wait together are therefore folded in together.
-BATCH_BYTES = 512 * 1024 * 1024
 
 
 def run_stream(spark: SparkSession, source: str, schema: StructType, checkpoint: str,
@@ -47,10 +44,12 @@ def run_stream(spark: SparkSession, source: str, schema: StructType, checkpoint:
 
     ``source`` is a folder that receives files, or a path pattern inside
     ``base_path`` (such as one table file of a data folder). A micro-batch takes
-    ``files_per_batch`` files; if that is None, all that have arrived, up to :data:`BATCH_BYTES`.
+    ``files_per_batch`` files; if that is None, all that have arrived. Every batch looks up its customers
+    in the whole stored state, so a backlog cut into batches would cost the square of its size.
     """
-    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
-    reader = spark.readStream.schema(schema).option(*limit)
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if base_path:
         reader = reader.option("basePath", base_path)
     writer = reader.parquet(source).writeStream.foreachBatch(handle) \

@@ -69,3 +69,19 @@ def test_small_files_that_wait_together_are_one_batch(spark, tmp_path):
     schema = spark.createDataFrame([], SCORE_SCHEMA).schema
     run_stream(spark, str(source) + "/*", schema, str(tmp_path / "ckpt"), lambda batch, epoch: seen.append(batch.count()), files_per_batch=None)
     assert seen == [sum(map(len, BATCHES))]
+
+
+def test_a_large_backlog_is_one_batch(spark, tmp_path):
+    source, seen = tmp_path / "scores", []
+    source.mkdir()
+    for i, rows in enumerate(BATCHES):
+        spark.createDataFrame(rows, SCORE_SCHEMA).coalesce(1).write.parquet(str(tmp_path / f"small{i}"))
+        small = next((tmp_path / f"small{i}").glob("part-*")).read_bytes()
+        footer = 8 + int.from_bytes(small[-8:-4], "little")
+        with open(source / f"large{i}.parquet", "wb") as large:  # a hole before the footer makes it large and takes no space
+            large.write(small[:-footer])
+            large.seek(400_000_000, 1)
+            large.write(small[-footer:])
+    schema = spark.createDataFrame([], SCORE_SCHEMA).schema
+    run_stream(spark, str(source), schema, str(tmp_path / "ckpt"), lambda batch, epoch: seen.append(batch.count()), files_per_batch=None)
+    assert seen == [sum(map(len, BATCHES))]
