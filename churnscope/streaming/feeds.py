@@ -140,7 +140,9 @@ class SubscriberStateStream:
     def handle(self, batch: DataFrame, epoch: int) -> None:
         """Fold one micro-batch in. A batch that comes again changes nothing, so none is skipped by its number."""
         head = self.table.latest()
-        fresh = updates.winning_changes(batch).persist()
+        # The batch is read once: all its columns are parsed each time, whichever are needed.
+        seen = updates.winning_changes(batch, F.max("update_id").alias("_newest")).persist()
+        fresh = seen.drop("_newest")
         old = delta = None
         try:
             keys = fresh.select(KEY)
@@ -171,7 +173,7 @@ class SubscriberStateStream:
                 counters.append(segment_counters(self.base, +1))
             total = add_counters(counters, ["segment_type", "segment_value"]) \
                 .where(F.col("customer_count") != 0)
-            top = batch.agg(F.max("update_id").alias("m")).first()["m"]
+            top = seen.agg(F.max("_newest").alias("m")).first()["m"]
             prev = head.get("max_update_id") if head else None
             known = [x for x in (top, prev) if x is not None]
             seq = (head["seq"] + 1) if head else 0
@@ -181,7 +183,7 @@ class SubscriberStateStream:
             self.table.commit({"counters": total},
                               {"epoch": epoch, "max_update_id": max(known) if known else None, **layout})
         finally:
-            fresh.unpersist()
+            seen.unpersist()
             if old is not None:
                 old.unpersist()
             if delta is not None:

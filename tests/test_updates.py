@@ -1,5 +1,7 @@
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from churnscope.functions.columns import EXPORT_COLUMNS
 from churnscope.operators import updates as U
 from churnscope.streaming.feeds import SubscriberStateStream, run_stream
@@ -81,3 +83,18 @@ def test_stream_survives_restart(spark, tmp_path):
     report = {(r["segment_type"], r["segment_value"]): r["customer_count"] for r in stream.report().collect()}
     assert report[("Contract Type", "Two year")] == 3
     assert report[("Contract Type", "Month-to-month")] == 1
+
+
+def test_a_batch_is_read_once(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted(value):
+        reads.add(1)
+        return True
+
+    base = spark.createDataFrame([base_row(k, i) for i, k in enumerate("ABDE")], BASE_SCHEMA)
+    stream = SubscriberStateStream(spark, base, str(tmp_path / "state"))
+    stream.handle(spark.createDataFrame(FEED, FEED_SCHEMA).where(counted("update_id")), 0)
+    assert reads.value == len(FEED)
+    assert stream.table.latest()["max_update_id"] == 7 and _state(stream.current().collect()) == EXPECTED
