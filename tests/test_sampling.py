@@ -158,3 +158,18 @@ def test_rows_visit_few_leaves_of_a_long_table(spark):
     found = N._search_leaves(points, leaves, 20_000, "customerID", 5, 1.0)
     assert leaves["n"].max() <= 256
     assert found.agg(F.avg(F.size("_visits"))).first()[0] < 2
+
+
+def test_found_neighbours_do_not_read_the_rows_again(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted(value):
+        reads.add(1)
+        return True
+
+    rows = spark.createDataFrame([(f"c{i:03d}", float(i * i)) for i in range(40)], "customerID string, a double").where(counted("a"))
+    found = N.nearest_neighbours(rows, ["a"], "customerID", 2)
+    before = reads.value
+    assert before >= 40 and found.count() == 80
+    assert reads.value == before
