@@ -173,3 +173,14 @@ def test_found_neighbours_do_not_read_the_rows_again(spark):
     before = reads.value
     assert before >= 40 and found.count() == 80
     assert reads.value == before
+
+
+def test_a_few_rows_are_searched_without_cutting_the_table(spark, monkeypatch):
+    df, rows, cols = _points(spark, 300, 4, 3, dupes=8)
+    monkeypatch.setattr(N, "_complete_neighbours", lambda *a: pytest.fail("the table was cut into leaves"))
+    asked = df.where(F.col("customerID").isin(rows[0][0], rows[7][0]))
+    got = {}
+    for r in sorted(N.nearest_neighbours(df, cols, "customerID", 5, asked=asked).collect()):
+        got.setdefault(r["customerID"], []).append(r["neighbour_customerID"])
+    exp = _brute(rows, 5)
+    assert got == {key: [n for n, _ in exp[key]] for key in (rows[0][0], rows[7][0])}
