@@ -184,3 +184,15 @@ def test_a_few_rows_are_searched_without_cutting_the_table(spark, monkeypatch):
         got.setdefault(r["customerID"], []).append(r["neighbour_customerID"])
     exp = _brute(rows, 5)
     assert got == {key: [n for n, _ in exp[key]] for key in (rows[0][0], rows[7][0])}
+
+
+def test_synthetic_rows_are_moved_once(spark):
+    df, _, cols = _points(spark, 60, 4, 3)
+    near = df.select("customerID", F.lit(1).alias("rank"), F.col("customerID").alias("neighbour_customerID"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = S.smote(df, near, cols, 100, k=1)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.split("Generate explode")[0].count("Exchange hashpartitioning") == 1
